@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scoring import band
 from riskloom.operators.grids import explode_members
-from riskloom.operators.tables import read_resource_csv, small_dimension
+from riskloom.operators.tables import read_resource_csv, reuse_small, small_dimension
 from riskloom.operators.windows import trailing_mean
 from riskloom.session import configure_session
 from riskloom.sources.feeds import read_feed
@@ -150,12 +150,13 @@ def imports_score(spark: SparkSession, root: str) -> DataFrame:
         spark, customs.select("year", "month", "category", "customsitem_8_digits", "quantity"),
         import_code_map(),
     )
-    monthly = (
-        labelled.where(F.col("commodity").isNotNull())
-        .groupBy("commodity", "year", "month")
-        .agg(F.sum("quantity").alias("total_quantity"))
+    # One pass over the declarations: sums per commodity and month, with
+    # unclassified rows kept as a NULL commodity so every month is present.
+    per_month = reuse_small(
+        labelled.groupBy("commodity", "year", "month").agg(F.sum("quantity").alias("total_quantity"))
     )
-    months = customs.select("year", "month").distinct()
+    monthly = per_month.where(F.col("commodity").isNotNull())
+    months = per_month.select("year", "month").distinct()
     grid = explode_members(months, IMPORT_UNIVERSE, "commodity")
     filled = grid.join(monthly, ["commodity", "year", "month"], "left").select(
         "commodity",

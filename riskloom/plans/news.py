@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import first_of, strict_parse
 from riskloom.functions.scoring import band
 from riskloom.functions.text import news_display_name, title_words
-from riskloom.operators.joins import full_join_dimension
 from riskloom.operators.rolling import sums_before_edges
 from riskloom.operators.sequence import consecutive_ids, ordered_ids
 from riskloom.session import configure_session
@@ -201,13 +200,11 @@ def _period_counts(flags: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def _with_max(counts: DataFrame, keys: list[str]) -> DataFrame:
-    # The busiest commodity's count, attached by an equi-join on the day (or
-    # on a constant for one day); its side holds one row per day.
-    if keys:
-        mx = counts.groupBy(*keys).agg(F.max("n").alias("max_news_count"))
-        return counts.join(F.broadcast(mx), keys)
-    mx = counts.agg(F.max("n").alias("max_news_count")).withColumn("__one", F.lit(1))
-    return counts.withColumn("__one", F.lit(1)).join(F.broadcast(mx), "__one").drop("__one")
+    # The busiest commodity's count per day.  ``counts`` holds one row per
+    # commodity (and day), so the window reads an aggregate bounded by the
+    # number of commodities, not the stories.
+    busiest = F.max("n").over(Window.partitionBy(*keys))
+    return counts.withColumn("max_news_count", busiest)
 
 
 def news_pressure(flags: DataFrame, as_of) -> DataFrame:
@@ -230,7 +227,9 @@ def news_score(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame
         "sub_commodity", "mapped_commodity_name", "comtrade_hs_names", "comtrade_hs_codes",
         "te_news_commodity",
     )
-    return full_join_dimension(scored, crosswalk, "commodity", "te_news_commodity").select(
+    # Both sides are small (one row per commodity), so a plain full join.
+    joined = scored.join(crosswalk, scored["commodity"] == crosswalk["te_news_commodity"], "full_outer")
+    return joined.select(
         *PRESSURE_COLUMNS, "status_color", "sub_commodity", "mapped_commodity_name",
         "comtrade_hs_names", "comtrade_hs_codes", "te_news_commodity",
     )

@@ -15,7 +15,7 @@ from riskloom.functions.dates import first_of, strict_parse, try_iso
 from riskloom.functions.scoring import band, clamp
 from riskloom.operators.grids import explode_members
 from riskloom.operators.joins import full_join_dimension
-from riskloom.operators.tables import small_dimension
+from riskloom.operators.tables import reuse_small, small_dimension
 from riskloom.session import configure_session
 from riskloom.sources.feeds import read_feed
 
@@ -130,13 +130,6 @@ def export_score(spark: SparkSession, root: str) -> DataFrame:
         (F.col("refyear") * F.lit(10) + quarter).alias("quarter_num"),
         "netwgt",
     )
-    latest = facts.agg(F.max("quarter_num").alias("__latest")).withColumn("__one", F.lit(1))
-    facts = (
-        facts.withColumn("__one", F.lit(1))
-        .join(F.broadcast(latest), "__one")
-        .where(F.col("quarter_num") < F.col("__latest"))
-        .drop("__one", "__latest")
-    )
     per_reporter = facts.groupBy(
         "mapped_commodity_name", "reportercode", "refyear", "quarter", "quarter_num"
     ).agg(F.sum("netwgt").alias("netwgt"), F.count("*").alias("rows"))
@@ -151,6 +144,12 @@ def export_score(spark: SparkSession, root: str) -> DataFrame:
             "total_availability_records"
         ),
     )
+    # The latest fact quarter is incomplete: drop it.  The window runs over
+    # commodity-quarter rows only.
+    latest = F.max("quarter_num").over(Window.partitionBy())
+    quarterly = quarterly.withColumn("__latest", latest).where(
+        F.col("quarter_num") < F.col("__latest")
+    ).drop("__latest")
     prev_qnum = F.when(
         F.col("quarter") == 1, (F.col("refyear") - F.lit(1)) * F.lit(10) + F.lit(4)
     ).otherwise(F.col("quarter_num") - F.lit(1))
@@ -173,6 +172,7 @@ def export_score(spark: SparkSession, root: str) -> DataFrame:
             F.avg("totalrecords_qoq_change").over(Window.partitionBy("mapped_commodity_name")),
         )
     )
+    compared = reuse_small(compared)
     quarters = compared.select("refyear", "quarter", "quarter_num").distinct()
     grid = explode_members(quarters, export_names(), "mapped_commodity_name")
     averages = compared.select("mapped_commodity_name", "avg_totalrecords_change").distinct()
