@@ -114,3 +114,10 @@ def test_news_score_keeps_crosswalk_rows(spark, sf001):
     assert df.where(F.col("te_news_commodity").isNotNull()).count() >= crosswalk.where(
         F.col("te_news_commodity").isNotNull()
     ).select("te_news_commodity").distinct().count()
+
+
+def test_digital_news_score_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = news.digital_news_score(spark, sf001, "2025-12-31")
+    assert assert_same_rows(df, sf001, plan_sql("mining_news_pressure.sql")) > 0
