@@ -121,3 +121,10 @@ def test_digital_news_score_matches_sql(spark, sf001):
 
     df = news.digital_news_score(spark, sf001, "2025-12-31")
     assert assert_same_rows(df, sf001, plan_sql("mining_news_pressure.sql")) > 0
+
+
+def test_news_score_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = news.news_score(spark, sf001, "2025-12-31")
+    assert assert_same_rows(df, sf001, plan_sql("news_pressure_status.sql")) > 0
