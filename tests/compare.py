@@ -17,7 +17,7 @@ FEEDS = (
 
 
 def plan_sql(name: str) -> str:
-    """Text of a reference SQL file shipped beside the plans."""
+    """Text of an independent SQL file shipped beside the plans."""
     return resources.files("riskloom.plans").joinpath(name).read_text(encoding="utf-8")
 
 
