@@ -16,6 +16,7 @@ def full_join_dimension(
     fact_key: str,
     dim_key: str,
     cast: str | None = None,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Full outer join of ``facts`` with a small ``dimension`` on one key,
     without shuffling the facts.
@@ -26,11 +27,16 @@ def full_join_dimension(
     scanned twice but never shuffled whole.  The result equals the full
     outer join: NULL keys never match and repeated rows repeat their
     matches.  Column names of the two sides must not collide.
+
+    ``fact_keys`` may supply the facts' key values from a cheaper source (a
+    one-column frame holding exactly the keys the facts carry), so the key
+    pass does not recompute joins or windows that produced ``facts``.
     """
     cond = _key(facts[fact_key], cast) == _key(dimension[dim_key], cast)
     left = facts.join(F.broadcast(dimension), cond, "left")
+    source = facts if fact_keys is None else fact_keys
     keys = (
-        facts.select(F.col(fact_key).alias("__fact_key"))
+        source.select(F.col(source.columns[0] if fact_keys is not None else fact_key).alias("__fact_key"))
         .where(F.col("__fact_key").isNotNull())
         .distinct()
     )

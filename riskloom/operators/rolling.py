@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.tables import reuse_small
+
 
 def sums_before_edges(
     daily: DataFrame,
@@ -35,13 +37,16 @@ def sums_before_edges(
     """Per key and day ``as_of`` in [start, end]: totals and sums before edges.
 
     ``daily`` has one row per key and date (NULL dates are ignored) with
-    numeric ``values``.  For every ``edge -> offset`` the result holds
+    numeric ``values``; it is materialised once, as both the key list and
+    the running sums read it.  For every ``edge -> offset`` the result holds
     ``<value>_before_<edge>`` = sum of ``value`` over dates < as_of - offset,
     plus ``<value>_total``.  Every key present in ``daily`` gets a row for
     every day.
     """
-    facts = daily.where(F.col(date_col).isNotNull()).select(
-        *keys, F.col(date_col).cast("date").alias("__d"), *values
+    facts = reuse_small(
+        daily.where(F.col(date_col).isNotNull()).select(
+            *keys, F.col(date_col).cast("date").alias("__d"), *values
+        )
     )
     members = facts.select(*keys).distinct()
     days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))

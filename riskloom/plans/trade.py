@@ -264,7 +264,9 @@ def world_exports(spark: SparkSession, root: str) -> DataFrame:
     crosswalk = read_feed(spark, root, "commodity_crosswalk").select(
         "sub_commodity", "mapped_commodity_name", "comtrade_hs_names", "comtrade_hs_codes"
     )
-    joined = full_join_dimension(enriched, crosswalk, "cmdcode", "comtrade_hs_codes")
+    joined = full_join_dimension(
+        enriched, crosswalk, "cmdcode", "comtrade_hs_codes", fact_keys=flows.select("cmdcode")
+    )
     return joined.withColumns(
         {
             "date": first_of("refperiodid", "yyyyMMdd"),
