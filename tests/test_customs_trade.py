@@ -86,3 +86,13 @@ def test_crop_table_tags_countries(spark, sf001):
     df = balances.crop_balance_table(spark, sf001)
     assert df.schema["country_code"].metadata == {"geographic_role": "COUNTRY"}
     assert df.count() == spark.read.parquet(f"{sf001}/crop_balances.parquet").count()
+
+
+def test_export_score_matches_sql(spark, sf001):
+    df = trade.export_score(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("coverage_adjusted_exports.sql"), digits=4) > 0
+
+
+def test_supply_score_matches_sql(spark, sf001):
+    df = balances.supply_score(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("supply_vs_previous_reports.sql"), digits=4) > 0
