@@ -97,3 +97,17 @@ def test_odd_tables_run_every_score(spark, odd_dir):
     jobs = overview.score_jobs(spark, odd_dir, "2025-12-31")
     for name, df in jobs.items():
         assert df.count() >= 0, name
+
+
+def test_freight_momentum_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = shipping.freight_momentum(spark, sf001, "2025-12-31")
+    assert assert_same_rows(df, sf001, plan_sql("freight_index_momentum.sql")) > 0
+
+
+def test_shipping_score_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = shipping.shipping_score(spark, sf001, "2025-12-31")
+    assert assert_same_rows(df, sf001, plan_sql("freight_weighted_status.sql")) > 0
