@@ -96,3 +96,8 @@ def test_export_score_matches_sql(spark, sf001):
 def test_supply_score_matches_sql(spark, sf001):
     df = balances.supply_score(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("supply_vs_previous_reports.sql"), digits=4) > 0
+
+
+def test_crop_balance_changes_match_sql(spark, sf001):
+    df = balances.crop_balance_changes(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("crop_estimate_changes.sql")) > 0

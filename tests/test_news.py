@@ -128,3 +128,9 @@ def test_news_score_matches_sql(spark, sf001):
 
     df = news.news_score(spark, sf001, "2025-12-31")
     assert assert_same_rows(df, sf001, plan_sql("news_pressure_status.sql")) > 0
+
+
+def test_display_names_match_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    assert assert_same_rows(news.news_display_names(spark, sf001), sf001, plan_sql("commodity_slug_names.sql")) > 0

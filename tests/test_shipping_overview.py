@@ -111,3 +111,10 @@ def test_shipping_score_matches_sql(spark, sf001):
 
     df = shipping.shipping_score(spark, sf001, "2025-12-31")
     assert assert_same_rows(df, sf001, plan_sql("freight_weighted_status.sql")) > 0
+
+
+def test_violations_match_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = overview.strict_date_violations(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("unparseable_dates.sql")) > 0
