@@ -101,3 +101,13 @@ def test_supply_score_matches_sql(spark, sf001):
 def test_crop_balance_changes_match_sql(spark, sf001):
     df = balances.crop_balance_changes(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("crop_estimate_changes.sql")) > 0
+
+
+def test_customs_detail_matches_sql(spark, sf001):
+    data = resources.files("riskloom.data")
+    sql = (
+        plan_sql("labelled_declarations.sql")
+        .replace("{code_map}", str(data.joinpath("customs_code_commodities.csv")))
+        .replace("{country_names}", str(data.joinpath("country_names.csv")))
+    )
+    assert assert_same_rows(customs.customs_detail(spark, sf001), sf001, sql) > 0
