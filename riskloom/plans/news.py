@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import first_of, strict_parse
+from riskloom.functions.periods import recent_and_prior
 from riskloom.functions.scoring import band
 from riskloom.functions.text import news_display_name, title_words
 from riskloom.operators.rolling import sums_before_edges
@@ -187,9 +188,7 @@ def news_status(score: Column) -> Column:
 
 
 def _period_counts(flags: DataFrame, as_of: dt.date) -> DataFrame:
-    d = F.col("date")
-    last = d >= F.date_sub(F.lit(as_of), LAST_DAYS)
-    prior = (d >= F.date_sub(F.lit(as_of), PRIOR_DAYS)) & (d < F.date_sub(F.lit(as_of), LAST_DAYS))
+    last, prior = recent_and_prior(F.col("date"), as_of, LAST_DAYS, PRIOR_DAYS)
     in_either = flags.where(last | prior)
     return in_either.groupBy("commodity").agg(
         F.count(F.when(last, 1)).alias("n"),

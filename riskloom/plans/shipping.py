@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import strict_parse
+from riskloom.functions.periods import recent_and_prior
 from riskloom.functions.scoring import band
 from riskloom.functions.text import clean_number
 from riskloom.operators.rolling import sums_before_edges
@@ -154,9 +155,7 @@ def freight_momentum(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     """Per index: mean normalised level in the last 7 and prior 7 days, and momentum."""
     configure_session(spark)
     as_of = _as_date(as_of)
-    d = F.col("date")
-    last = d >= F.date_sub(F.lit(as_of), LAST_DAYS)
-    prior = (d >= F.date_sub(F.lit(as_of), PRIOR_DAYS)) & (d < F.date_sub(F.lit(as_of), LAST_DAYS))
+    last, prior = recent_and_prior(F.col("date"), as_of, LAST_DAYS, PRIOR_DAYS)
     levels = index_levels(spark, root).where(last | prior)
     means = levels.groupBy("index_name").agg(
         F.avg(F.when(last, F.col("norm"))).alias("last_7_norm_avg"),

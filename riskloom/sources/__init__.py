@@ -1,6 +1,6 @@
 """Feed readers and snapshot writers."""
 
 from riskloom.sources.feeds import FEED_SCHEMAS, read_feed
-from riskloom.sources.snapshots import write_partitions, write_snapshot
+from riskloom.sources.snapshots import publish_view, write_partitions, write_snapshot
 
-__all__ = ["FEED_SCHEMAS", "read_feed", "write_snapshot", "write_partitions"]
+__all__ = ["FEED_SCHEMAS", "read_feed", "write_snapshot", "write_partitions", "publish_view"]

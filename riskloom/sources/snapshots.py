@@ -32,3 +32,9 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
         .parquet(path)
     )
     return path
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a live (recomputed on every read) temporary view."""
+    df.createOrReplaceTempView(name)
+    return df

@@ -114,3 +114,33 @@ def test_web_analytics_integers(spark, scratch_dir):
     assert row.new_visitors_seo == 0 and row.paid_conversion == 16 and row.events == "launch"
     assert sum(1 for _, t in df.dtypes if t == "bigint") == 17
     assert df.where(F.col("date").isNull()).count() == 0
+
+
+def test_geo_events_cast_and_tag(spark):
+    from riskloom.plans import events
+
+    # Made-up event rows with one unparseable coordinate.
+    df = spark.createDataFrame(
+        [("IL", "Israel", "31.77", "35.21", "t1"), ("XX", None, "n/a", "1.5", "t2")],
+        "location_country string, location_country_name string, loc_lat string, loc_lon string, title string",
+    )
+    out = events.geo_events(df)
+    rows = out.collect()
+    assert float(rows[0].loc_lat) == 31.77 and rows[1].loc_lat is None
+    assert out.schema["loc_lat"].metadata["geographic_role"] == "LATITUDE"
+    assert out.schema["location_country_name"].metadata["geographic_role"] == "COUNTRY"
+    assert dict(out.dtypes)["title"] == "string"
+
+
+def test_news_events_cast(spark):
+    from riskloom.plans import events
+
+    # Made-up coded events.
+    df = spark.createDataFrame(
+        [("2024-05-01", "14", "141", "3", "12.5", "-8.25", "FR")],
+        "date string, action_cameo_code_level_0 string, action_full_cameo_code string, event_count string, "
+        "loc_lat string, loc_lon string, `location_country_sub-region` string",
+    )
+    row = events.news_events(df).first()
+    assert row.action_full_cameo_code == 141 and row.event_count == 3 and row.loc_lon == -8.25
+    assert str(row.date) == "2024-05-01 00:00:00"
