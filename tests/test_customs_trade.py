@@ -111,3 +111,14 @@ def test_customs_detail_matches_sql(spark, sf001):
         .replace("{country_names}", str(data.joinpath("country_names.csv")))
     )
     assert assert_same_rows(customs.customs_detail(spark, sf001), sf001, sql) > 0
+
+
+def test_oil_balance_changes_match_sql(spark, sf001):
+    areas = resources.files("riskloom.data").joinpath("oil_area_names.csv")
+    sql = plan_sql("oil_value_changes.sql").replace("{area_names}", str(areas))
+    assert assert_same_rows(balances.oil_balance_changes(spark, sf001), sf001, sql) > 0
+
+
+def test_availability_history_matches_sql(spark, sf001):
+    df = trade.trade_availability_history(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("release_records.sql")) > 0
