@@ -122,3 +122,8 @@ def test_oil_balance_changes_match_sql(spark, sf001):
 def test_availability_history_matches_sql(spark, sf001):
     df = trade.trade_availability_history(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("release_records.sql")) > 0
+
+
+def test_world_exports_match_sql(spark, sf001):
+    df = trade.world_exports(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("enriched_trade_flows.sql")) > 0
