@@ -134,3 +134,13 @@ def test_display_names_match_sql(spark, sf001):
     from tests.compare import assert_same_rows, plan_sql
 
     assert assert_same_rows(news.news_display_names(spark, sf001), sf001, plan_sql("commodity_slug_names.sql")) > 0
+
+
+def test_news_feed_matches_sql_apart_from_wire_ids(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    feed = news.news_feed(spark, sf001)
+    blanked = feed.withColumn(
+        "id", F.when(F.col("id") > news.WIRE_ID_BASE, F.lit(None).cast("long")).otherwise(F.col("id"))
+    )
+    assert assert_same_rows(blanked, sf001, plan_sql("unified_stories.sql")) > 0
