@@ -67,17 +67,26 @@ def refresh_scores(
     return spark.createDataFrame(counts, "score_name string, row_count long")
 
 
-def risk_overview(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def risk_overview(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, snapshots: str | None = None
+) -> DataFrame:
     """One row per commodity with the latest status of each score and the worst.
 
     Severity runs Red Node, Red, Yellow, Green.  Each score contributes its
     latest rows only (latest week, month, quarter or report); NULL statuses
     are ignored.  All scores are reduced to (name, source, severity) rows
-    and pivoted in one aggregation.
+    and pivoted in one aggregation.  With ``snapshots`` (the folder written
+    by :func:`refresh_scores` for this ``as_of``) the scores are read from
+    the snapshots instead of being recomputed.
     """
     configure_session(spark)
     as_of = _as_date(as_of)
-    jobs = score_jobs(spark, root, as_of)
+    if snapshots:
+        folder = snapshots.rstrip("/")
+        names = ("commodity_price_score", "news_score", "shipping_score", "imports_score", "export_score", "supply_score")
+        jobs = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+    else:
+        jobs = score_jobs(spark, root, as_of)
     export = jobs["export_score"]
     latest_q = export.groupBy("mapped_commodity_name").agg(F.max("quarter_num").alias("__latest"))
     export = export.join(latest_q, "mapped_commodity_name", "left")

@@ -118,3 +118,11 @@ def test_violations_match_sql(spark, sf001):
 
     df = overview.strict_date_violations(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("unparseable_dates.sql")) > 0
+
+
+def test_overview_from_snapshots_equals_recomputed(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "snap")
+    overview.refresh_scores(spark, sf0001, "2025-12-31", out)
+    from_snap = overview.risk_overview(spark, sf0001, "2025-12-31", snapshots=out)
+    direct = overview.risk_overview(spark, sf0001, "2025-12-31")
+    assert sorted(map(tuple, from_snap.collect())) == sorted(map(tuple, direct.collect()))
