@@ -126,3 +126,14 @@ def test_overview_from_snapshots_equals_recomputed(spark, sf0001, scratch_dir):
     from_snap = overview.risk_overview(spark, sf0001, "2025-12-31", snapshots=out)
     direct = overview.risk_overview(spark, sf0001, "2025-12-31")
     assert sorted(map(tuple, from_snap.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_publish_datasets_and_histories(spark, sf0001, scratch_dir):
+    from riskloom.plans import publish
+
+    names = ["news_feed", "customs_detail", "price_date_quarantine"]
+    counts = publish.publish_datasets(spark, sf0001, scratch_dir, names)
+    again = publish.publish_datasets(spark, sf0001, scratch_dir, names)
+    assert counts == again and set(counts) == set(names)
+    paths = publish.publish_histories(spark, sf0001, "2025-12-01", "2025-12-05", scratch_dir)
+    assert spark.read.parquet(paths["shipping_score_history"]).count() == 5 * len(shipping.FREIGHT_WEIGHTS)
