@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.tables import broadcast_if_small
+
 
 def _key(c: Column, cast: str | None) -> Column:
     return c.cast(cast) if cast else c
@@ -21,7 +23,8 @@ def full_join_dimension(
     """Full outer join of ``facts`` with a small ``dimension`` on one key,
     without shuffling the facts.
 
-    Computed as ``facts LEFT JOIN broadcast(dimension)`` (matched pairs and
+    Computed as ``facts LEFT JOIN dimension`` with the dimension broadcast
+    when its estimated size is small (matched pairs and
     unmatched facts) plus the dimension rows matching no fact.  Those are
     found against the distinct fact keys, which are few, so the fact side is
     scanned twice but never shuffled whole.  The result equals the full
@@ -33,7 +36,7 @@ def full_join_dimension(
     pass does not recompute joins or windows that produced ``facts``.
     """
     cond = _key(facts[fact_key], cast) == _key(dimension[dim_key], cast)
-    left = facts.join(F.broadcast(dimension), cond, "left")
+    left = facts.join(broadcast_if_small(dimension), cond, "left")
     source = facts if fact_keys is None else fact_keys
     keys = (
         source.select(F.col(source.columns[0] if fact_keys is not None else fact_key).alias("__fact_key"))
