@@ -22,8 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.tables import reuse_small
-
 
 def sums_before_edges(
     daily: DataFrame,
@@ -37,48 +35,49 @@ def sums_before_edges(
     """Per key and day ``as_of`` in [start, end]: totals and sums before edges.
 
     ``daily`` has one row per key and date (NULL dates are ignored) with
-    numeric ``values``; it is materialised once, as both the key list and
-    the running sums read it.  For every ``edge -> offset`` the result holds
+    numeric ``values``; it is read once.  For every ``edge -> offset`` the result holds
     ``<value>_before_<edge>`` = sum of ``value`` over dates < as_of - offset,
     plus ``<value>_total``.  Every key present in ``daily`` gets a row for
     every day.
     """
-    facts = reuse_small(
-        daily.where(F.col(date_col).isNotNull()).select(
-            *keys, F.col(date_col).cast("date").alias("__d"), *values
-        )
+    facts = daily.where(F.col(date_col).isNotNull()).select(
+        *keys, F.col(date_col).cast("date").alias("__d"), *values
     )
-    members = facts.select(*keys).distinct()
-    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    calendar = members.withColumn("as_of", F.explode(days))
-    edge_names = list(offsets)
-    probe_edges = F.explode(
-        F.array(
+    types = {v: facts.schema[v].dataType for v in values}
+    fact_row = F.struct(
+        F.lit(None).cast("date").alias("as_of"),
+        F.lit(None).cast("string").alias("edge"),
+        F.col("__d").alias("__d"),
+        *[F.col(v).cast(types[v]).alias(v) for v in values],
+        F.lit(1).alias("__kind"),
+    )
+
+    def probes_of(day):
+        return F.array(
             *[
-                F.struct(F.lit(name).alias("edge"), F.lit(off).alias("off"))
+                F.struct(
+                    day.alias("as_of"),
+                    F.lit(name).alias("edge"),
+                    F.date_sub(day, off).alias("__d"),
+                    *[F.lit(0).cast(types[v]).alias(v) for v in values],
+                    F.lit(0).alias("__kind"),
+                )
                 for name, off in offsets.items()
             ]
         )
-    )
-    probes = (
-        calendar.withColumn("__e", probe_edges)
-        .select(
-            *keys,
-            "as_of",
-            F.col("__e.edge").alias("edge"),
-            F.date_sub(F.col("as_of"), F.col("__e.off")).alias("__d"),
-            *[F.lit(0).cast(facts.schema[v].dataType).alias(v) for v in values],
-            F.lit(0).alias("__kind"),
-        )
-    )
-    rows = facts.select(
+
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    probe_rows = F.flatten(F.transform(days, probes_of))
+    # The earliest fact of each key also carries that key's probe rows, so
+    # facts and probes come out of one pass over ``daily``.
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy("__d")) == 1
+    marked = facts.withColumn("__first", first)
+    rows = marked.select(
         *keys,
-        F.lit(None).cast("date").alias("as_of"),
-        F.lit(None).cast("string").alias("edge"),
-        "__d",
-        *[F.col(v) for v in values],
-        F.lit(1).alias("__kind"),
-    ).unionByName(probes)
+        F.explode(
+            F.when(F.col("__first"), F.concat(F.array(fact_row), probe_rows)).otherwise(F.array(fact_row))
+        ).alias("__r"),
+    ).select(*keys, "__r.*")
     running = Window.partitionBy(*keys).orderBy("__d", "__kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -92,7 +91,7 @@ def sums_before_edges(
         *[F.sum(v).over(whole).alias(f"{v}_total") for v in values],
     ).where(F.col("__kind") == 0)
     aggs = [F.first(f"{v}_total").alias(f"{v}_total") for v in values]
-    for name in edge_names:
+    for name in offsets:
         for v in values:
             aggs.append(F.max(F.when(F.col("edge") == name, F.col(f"__cum_{v}"))).alias(f"{v}_before_{name}"))
     return measured.groupBy(*keys, "as_of").agg(*aggs)

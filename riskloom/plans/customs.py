@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scoring import band
-from riskloom.operators.grids import explode_members
-from riskloom.operators.tables import read_resource_csv, reuse_small, small_dimension
+from riskloom.operators.grids import fill_from_periods
+from riskloom.operators.tables import read_resource_csv, small_dimension
 from riskloom.operators.windows import trailing_mean
 from riskloom.session import configure_session
 from riskloom.sources.feeds import read_feed
@@ -152,13 +152,9 @@ def imports_score(spark: SparkSession, root: str) -> DataFrame:
     )
     # One pass over the declarations: sums per commodity and month, with
     # unclassified rows kept as a NULL commodity so every month is present.
-    per_month = reuse_small(
-        labelled.groupBy("commodity", "year", "month").agg(F.sum("quantity").alias("total_quantity"))
-    )
-    monthly = per_month.where(F.col("commodity").isNotNull())
-    months = per_month.select("year", "month").distinct()
-    grid = explode_members(months, IMPORT_UNIVERSE, "commodity")
-    filled = grid.join(monthly, ["commodity", "year", "month"], "left").select(
+    per_month = labelled.groupBy("commodity", "year", "month").agg(F.sum("quantity").alias("total_quantity"))
+    grid = fill_from_periods(per_month, ["year", "month"], "commodity", IMPORT_UNIVERSE, ["total_quantity"])
+    filled = grid.select(
         "commodity",
         F.col("year").cast("long").alias("year"),
         F.col("month").cast("long").alias("month"),
@@ -178,13 +174,12 @@ def imports_score(spark: SparkSession, root: str) -> DataFrame:
         F.round("baseline").cast("long").alias("avg_previous_12_months_quantity"),
         score.alias("imports_score"),
     )
-    # Rank the distinct output months (few rows) and attach the rank back.
-    periods = scored.select("year", "month").distinct()
-    periods = periods.withColumn(
+    # The output is bounded by the grid (universe x months), so the month
+    # rank is one small window rather than a join back from distinct months.
+    ranked = scored.withColumn(
         "month_number",
         F.dense_rank().over(Window.orderBy(F.col("year").desc(), F.col("month").desc())).cast("long"),
     )
-    ranked = scored.join(F.broadcast(periods), ["year", "month"])
     return ranked.select(
         "year", "month", "month_number", "commodity", "current_month_quantity",
         "avg_previous_12_months_quantity", "imports_score",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.dates import first_of, strict_parse, try_iso
 from riskloom.functions.scoring import band, clamp
-from riskloom.operators.grids import explode_members
+from riskloom.operators.grids import fill_from_periods
 from riskloom.operators.joins import full_join_dimension
-from riskloom.operators.tables import reuse_small, small_dimension
+from riskloom.operators.tables import small_dimension
 from riskloom.session import configure_session
 from riskloom.sources.feeds import read_feed
 
@@ -167,20 +167,17 @@ def export_score(spark: SparkSession, root: str) -> DataFrame:
             "totalrecords_qoq_change",
             _change(F.col("total_availability_records"), F.col("__prev_avail")),
         )
-        .withColumn(
-            "avg_totalrecords_change",
-            F.avg("totalrecords_qoq_change").over(Window.partitionBy("mapped_commodity_name")),
-        )
     )
-    compared = reuse_small(compared)
-    quarters = compared.select("refyear", "quarter", "quarter_num").distinct()
-    grid = explode_members(quarters, export_names(), "mapped_commodity_name")
-    averages = compared.select("mapped_commodity_name", "avg_totalrecords_change").distinct()
-    filled = grid.join(
-        compared.drop("avg_totalrecords_change", "refyear", "quarter"),
-        ["mapped_commodity_name", "quarter_num"],
-        "left",
-    ).join(averages, "mapped_commodity_name", "left")
+    measures = [
+        "total_netwgt", "prev_total_netwgt", "record_count", "total_availability_records",
+        "netwgt_qoq_change", "totalrecords_qoq_change",
+    ]
+    filled = fill_from_periods(
+        compared, ["refyear", "quarter", "quarter_num"], "mapped_commodity_name", export_names(), measures
+    ).withColumn(
+        "avg_totalrecords_change",
+        F.avg("totalrecords_qoq_change").over(Window.partitionBy("mapped_commodity_name")),
+    )
     w_chg, a_chg = F.col("netwgt_qoq_change"), F.col("totalrecords_qoq_change")
     avg_chg = F.coalesce(F.col("avg_totalrecords_change"), F.lit(0.0))
     adjusted = F.when(w_chg.isNotNull() & a_chg.isNotNull(), w_chg - (a_chg - avg_chg))
