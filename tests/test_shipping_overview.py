@@ -137,3 +137,32 @@ def test_publish_datasets_and_histories(spark, sf0001, scratch_dir):
     assert counts == again and set(counts) == set(names)
     paths = publish.publish_histories(spark, sf0001, "2025-12-01", "2025-12-05", scratch_dir)
     assert spark.read.parquet(paths["shipping_score_history"]).count() == 5 * len(shipping.FREIGHT_WEIGHTS)
+
+
+def test_status_changes_brute_force(spark, sf001):
+    from riskloom.streaming import backfills
+
+    start, end = "2025-11-01", "2025-12-31"
+    got = {
+        (r.score_name, r.commodity, str(r.as_of), r.previous_status, r.status_color)
+        for r in backfills.status_changes(spark, sf001, start, end).collect()
+    }
+    expected = set()
+    histories = {
+        "news_score": backfills.news_score_backfill(spark, sf001, start, end).select(
+            "commodity", "as_of", "status_color"
+        ),
+        "shipping_score": backfills.shipping_score_backfill(spark, sf001, start, end).select(
+            F.col("commodity_name").alias("commodity"), "as_of", "status_color"
+        ),
+    }
+    for score_name, hist in histories.items():
+        series = {}
+        for r in hist.collect():
+            series.setdefault(r.commodity, []).append((r.as_of, r.status_color))
+        for commodity, days in series.items():
+            days.sort()
+            for (_, before), (day, now) in zip(days, days[1:]):
+                if before != now:
+                    expected.add((score_name, commodity, str(day), before, now))
+    assert got == expected
