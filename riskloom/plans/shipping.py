@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import strict_parse
@@ -113,13 +113,7 @@ def shipping_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_levels(spark: SparkSession, root: str) -> DataFrame:
-    """(index_name, date, level, norm) of every quote with a value.
-
-    ``norm`` scales the level to [0, 1] over the index's whole history; it
-    is NULL for an index whose level never moves.  The per-index minimum
-    and maximum come from a grouped aggregate (four rows) joined back, so
-    no index's history has to sit in one task.
-    """
+    """(index_name, date, level) of every quote with a value."""
     tankers = read_feed(spark, root, "tanker_rates").where(F.col("route").isin(*TANKER_INDEX))
     index_of_route = F.when(F.col("route") == "dirty", F.lit(TANKER_INDEX["dirty"])).otherwise(
         F.lit(TANKER_INDEX["clean"])
@@ -138,12 +132,33 @@ def index_levels(spark: SparkSession, root: str) -> DataFrame:
         _strict_day("date").cast("date").alias("date"),
         F.coalesce(clean_number("open"), clean_number("close")).alias("level"),
     )
-    levels = tanker_levels.unionByName(quote_levels).where(F.col("level").isNotNull())
-    bounds = levels.groupBy("index_name").agg(F.min("level").alias("lo"), F.max("level").alias("hi"))
+    return tanker_levels.unionByName(quote_levels).where(F.col("level").isNotNull())
+
+
+def index_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per index and day: the sum and count of normalised levels.
+
+    Levels are min-max normalised over the index's whole history (NULL
+    dates included); an index whose level never moves has no normalised
+    values.  Quotes are first reduced to one row per index and day (sum,
+    count, min, max), so the bounds come from a window over days, not over
+    quotes, and the feeds are read once.  The normalised sum of a day is
+    ``(sum - count * lo) / (hi - lo)``.
+    """
+    daily = index_levels(spark, root).groupBy("index_name", "date").agg(
+        F.sum("level").alias("__sum"),
+        F.count("level").alias("__n"),
+        F.min("level").alias("__lo"),
+        F.max("level").alias("__hi"),
+    )
+    whole = Window.partitionBy("index_name")
+    bounded = daily.withColumns({"lo": F.min("__lo").over(whole), "hi": F.max("__hi").over(whole)})
     span = F.col("hi") - F.col("lo")
-    return levels.join(F.broadcast(bounds), "index_name").select(
-        "index_name", "date", "level",
-        F.when(span != 0, (F.col("level") - F.col("lo")) / span).alias("norm"),
+    return bounded.select(
+        "index_name",
+        "date",
+        F.when(span != 0, (F.col("__sum") - F.col("__n") * F.col("lo")) / span).alias("norm_sum"),
+        F.when(span != 0, F.col("__n")).otherwise(F.lit(0)).cast("long").alias("norm_count"),
     )
 
 
@@ -156,10 +171,14 @@ def freight_momentum(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     configure_session(spark)
     as_of = _as_date(as_of)
     last, prior = recent_and_prior(F.col("date"), as_of, LAST_DAYS, PRIOR_DAYS)
-    levels = index_levels(spark, root).where(last | prior)
-    means = levels.groupBy("index_name").agg(
-        F.avg(F.when(last, F.col("norm"))).alias("last_7_norm_avg"),
-        F.avg(F.when(prior, F.col("norm"))).alias("prior_7_norm_avg"),
+    days = index_days(spark, root).where(last | prior)
+
+    def mean(window: Column) -> Column:
+        count = F.sum(F.when(window, F.col("norm_count")))
+        return F.when(count > 0, F.sum(F.when(window, F.col("norm_sum"))) / count)
+
+    means = days.groupBy("index_name").agg(
+        mean(last).alias("last_7_norm_avg"), mean(prior).alias("prior_7_norm_avg")
     )
     return means.withColumn(
         "momentum", _momentum(F.col("last_7_norm_avg"), F.col("prior_7_norm_avg"))
@@ -229,11 +248,7 @@ def shipping_score_backfill(
     """
     configure_session(spark)
     start, end = _as_date(start), _as_date(end)
-    daily = (
-        index_levels(spark, root)
-        .groupBy("index_name", "date")
-        .agg(F.sum("norm").alias("norm_sum"), F.count("norm").alias("norm_count"))
-    )
+    daily = index_days(spark, root)
     sums = sums_before_edges(
         daily, ["index_name"], "date", ["norm_sum", "norm_count"], start, end,
         {"last": LAST_DAYS, "prior": PRIOR_DAYS},
