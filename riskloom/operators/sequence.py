@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.tables import reuse_small
-
 _POS_BITS = 33
 
 
@@ -60,8 +58,9 @@ def ordered_ids(df: DataFrame, key: Column, name: str = "id") -> DataFrame:
     are numbered per input partition, so a hot key is not one task.
     """
     positioned = _with_position(df.withColumn("__key", key))
-    # One row per key and input partition; read twice below, so materialised.
-    per_part = reuse_small(positioned.groupBy("__key", "__pid").agg(F.count("*").alias("__n")))
+    # One row per key and input partition.  It is read twice below; each
+    # read scans only the key column, so nothing is materialised.
+    per_part = positioned.groupBy("__key", "__pid").agg(F.count("*").alias("__n"))
     key_order = F.col("__key").desc_nulls_last()
     per_key = per_part.groupBy("__key").agg(F.sum("__n").alias("__kn"))
     key_offsets = per_key.withColumn(

@@ -48,22 +48,3 @@ def read_resource_csv(name: str) -> list[tuple[str, ...]]:
         reader = csv.reader(fh)
         next(reader)
         return [tuple(r) for r in reader]
-
-
-def reuse_small(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate result that several branches read.
-
-    Without this, each branch re-runs the whole lineage, scanning the large
-    inputs again.  The result is checkpointed into the session's checkpoint
-    folder (shared by the cluster) when one is configured, which also cuts
-    the lineage; otherwise it is cached.  It is persisted while the
-    checkpoint is written so the lineage runs once, not once to count and
-    again to write.  Use only on aggregates whose size is bounded by
-    dimensions (commodities x periods), never on fact tables.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        held = df.persist()
-        out = held.checkpoint(eager=True)
-        held.unpersist()
-        return out
-    return df.cache()
