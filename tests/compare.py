@@ -51,13 +51,28 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_df, root: str, sql: str, digits: int = 6) -> int:
-    """Assert equal column names and equal row multisets; returns the row count."""
+def _close(g, w, abs_tol: float) -> bool:
+    if g == w:
+        return True
+    if abs_tol and len(g) == len(w):
+        return all(
+            a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= abs_tol)
+            for a, b in zip(g, w)
+        )
+    return False
+
+
+def assert_same_rows(spark_df, root: str, sql: str, digits: int = 6, abs_tol: float = 0.0) -> int:
+    """Assert equal column names and equal row multisets; returns the row count.
+
+    ``abs_tol`` lets doubles differ by that much, for values rounded at a
+    tie that the two engines' math libraries resolve one ulp apart.
+    """
     cols, expected = duckdb_rows(root, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols]
     got = normalise([tuple(r) for r in spark_df.collect()], digits)
     want = normalise(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w, abs_tol)]
     assert not diffs, diffs[:5]
     return len(got)

@@ -144,3 +144,17 @@ def test_news_feed_matches_sql_apart_from_wire_ids(spark, sf001):
         "id", F.when(F.col("id") > news.WIRE_ID_BASE, F.lit(None).cast("long")).otherwise(F.col("id"))
     )
     assert assert_same_rows(blanked, sf001, plan_sql("unified_stories.sql")) > 0
+
+
+def test_news_history_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = news.news_score_backfill(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("daily_news_pressure.sql")) > 0
+
+
+def test_mining_news_history_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = news.digital_news_score_backfill(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("daily_mining_news_pressure.sql")) > 0

@@ -166,3 +166,10 @@ def test_status_changes_brute_force(spark, sf001):
                 if before != now:
                     expected.add((score_name, commodity, str(day), before, now))
     assert got == expected
+
+
+def test_shipping_history_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = shipping.shipping_score_backfill(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("daily_freight_status.sql")) > 0
