@@ -1,0 +1,19 @@
+-- Crop and oil balance changes in one long table, full-joined to the commodity crosswalk
+-- on the balance commodity (DuckDB dialect).  The two change tables are the queries of
+-- crop_estimate_changes.sql and oil_value_changes.sql, inlined at the crop_changes and
+-- oil_changes placeholders.
+WITH crop AS ({crop_changes}),
+oil AS ({oil_changes}),
+long AS (
+    SELECT CAST(commodity_code AS VARCHAR) AS commodity_code, country_code, sub_commodity, country,
+           CAST(unit_id AS VARCHAR) AS unit_id, unit_description, CAST(attribute_id AS VARCHAR) AS attribute_id,
+           attribute_description, month, calendar_year, current, report_date, prev_date, previous, change,
+           pct_change, commodity
+    FROM crop
+    UNION ALL
+    SELECT * FROM oil
+)
+SELECT l.*, x.sub_commodity AS crosswalk_sub_commodity, x.mapped_commodity_name, x.comtrade_hs_names,
+       x.comtrade_hs_codes, x.te_news_commodity, x.te_commodity_history
+FROM long l
+FULL OUTER JOIN commodity_crosswalk x ON l.commodity = x.usda_psd_commodity

@@ -127,3 +127,23 @@ def test_availability_history_matches_sql(spark, sf001):
 def test_world_exports_match_sql(spark, sf001):
     df = trade.world_exports(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("enriched_trade_flows.sql")) > 0
+
+
+def _body(name: str) -> str:
+    return "\n".join(line for line in plan_sql(name).splitlines() if not line.startswith("--"))
+
+
+def test_supply_detail_matches_sql(spark, sf001):
+    areas = resources.files("riskloom.data").joinpath("oil_area_names.csv")
+    sql = (
+        plan_sql("balances_with_crosswalk.sql")
+        .replace("{crop_changes}", _body("crop_estimate_changes.sql"))
+        .replace("{oil_changes}", _body("oil_value_changes.sql").replace("{area_names}", str(areas)))
+    )
+    assert assert_same_rows(balances.supply_detail(spark, sf001), sf001, sql) > 0
+
+
+def test_labelled_lines_match_sql(spark, sf001):
+    code_map = resources.files("riskloom.data").joinpath("import_code_commodities.csv")
+    sql = plan_sql("declarations_with_score_commodity.sql").replace("{code_map}", str(code_map))
+    assert assert_same_rows(customs.customs_commodity_lines(spark, sf001), sf001, sql) > 0

@@ -173,3 +173,10 @@ def test_shipping_history_matches_sql(spark, sf001):
 
     df = shipping.shipping_score_backfill(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("daily_freight_status.sql")) > 0
+
+
+def test_shipping_history_table_matches_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = shipping.shipping_history(spark, sf001)
+    assert assert_same_rows(df, sf001, plan_sql("freight_quote_history.sql")) > 0
