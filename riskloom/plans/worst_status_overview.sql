@@ -1,0 +1,44 @@
+-- One row per commodity with the latest status of each score and the worst (DuckDB
+-- dialect).  The six score queries are inlined at their placeholders.
+WITH price AS ({price_score}),
+news AS ({news_score}),
+ship AS ({shipping_score}),
+imp AS ({imports_score}),
+expo AS ({export_score}),
+sup AS ({supply_score}),
+ranked AS (
+    SELECT mapped_commodity_name AS commodity, 'price_status' AS source,
+           CASE WHEN latest_week_rank = 1 THEN status_color END AS status FROM price
+    UNION ALL SELECT commodity, 'news_status', status_color FROM news
+    UNION ALL SELECT commodity_name, 'shipping_status', status_color FROM ship
+    UNION ALL SELECT commodity, 'imports_status', CASE WHEN month_number = 1 THEN status_color END FROM imp
+    UNION ALL SELECT mapped_commodity_name, 'exports_status',
+                     CASE WHEN quarter_num = max(quarter_num) OVER (PARTITION BY mapped_commodity_name)
+                          THEN status_color END FROM expo
+    UNION ALL SELECT mapped_commodity_name, 'supply_status', CASE WHEN month_num = 1 THEN status_color END FROM sup
+),
+severity AS (
+    SELECT commodity, source,
+           CASE status WHEN 'Red Node' THEN 0 WHEN 'Red' THEN 1 WHEN 'Yellow' THEN 2 WHEN 'Green' THEN 3 END AS r
+    FROM ranked WHERE commodity IS NOT NULL
+),
+worst AS (
+    SELECT commodity,
+           min(r) FILTER (WHERE source = 'price_status') AS price_status,
+           min(r) FILTER (WHERE source = 'news_status') AS news_status,
+           min(r) FILTER (WHERE source = 'shipping_status') AS shipping_status,
+           min(r) FILTER (WHERE source = 'imports_status') AS imports_status,
+           min(r) FILTER (WHERE source = 'exports_status') AS exports_status,
+           min(r) FILTER (WHERE source = 'supply_status') AS supply_status,
+           min(r) AS worst_status
+    FROM severity GROUP BY commodity
+)
+SELECT commodity,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], price_status + 1) AS price_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], news_status + 1) AS news_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], shipping_status + 1) AS shipping_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], imports_status + 1) AS imports_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], exports_status + 1) AS exports_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], supply_status + 1) AS supply_status,
+       list_extract(['Red Node', 'Red', 'Yellow', 'Green'], worst_status + 1) AS worst_status
+FROM worst
