@@ -1,8 +1,9 @@
 """Gap filling against fixed universes, without joins that multiply data.
 
 A grid of entity x period is built by exploding the (fixed, parameter-sized)
-entity list over the distinct periods, never by a cross join of two data
-sides; facts are then attached with an equi-join on (entity, period).
+entity list over the periods present, never by a cross join of two data
+sides; each period's facts travel with it as a map, so the facts are read
+once and need no join back.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ def explode_members(df: DataFrame, members: Sequence[str], name: str) -> DataFra
     return df.withColumn(name, F.explode(F.array(*[F.lit(m) for m in members])))
 
 
-def members_frame(df_with_any_row: DataFrame, members: Sequence[str], name: str) -> DataFrame:
-    """A one-column frame of ``members`` derived by a generator."""
-    return df_with_any_row.sparkSession.range(1).select(
+def members_frame(spark, members: Sequence[str], name: str) -> DataFrame:
+    """A one-column frame of the fixed ``members``, made by a generator."""
+    return spark.range(1).select(
         F.explode(F.array(*[F.lit(m) for m in members])).alias(name)
     )
 
@@ -34,7 +35,7 @@ def missing_members(
     member, so it is small even when ``df`` is not.
     """
     present = df.select(key).where(F.col(key).isNotNull()).distinct()
-    universe = members_frame(df, members, key)
+    universe = members_frame(df.sparkSession, members, key)
     return universe.join(present, key, "left_anti")
 
 
@@ -43,7 +44,8 @@ def pad_missing(df: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
 
     One probe row per member is unioned in and kept only when its member has
     no data row, counted by a window over the member's rows.  ``df`` is read
-    once (an anti-join against its own keys would compute it twice).
+    once (an anti-join against its own keys would compute it twice).  Meant
+    for aggregated inputs: the window holds all of one member's rows.
     """
     spark = df.sparkSession
     probes = spark.createDataFrame([(m,) for m in members], f"`{key}` string").withColumn(

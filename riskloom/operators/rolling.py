@@ -35,7 +35,8 @@ def sums_before_edges(
     """Per key and day ``as_of`` in [start, end]: totals and sums before edges.
 
     ``daily`` has one row per key and date (NULL dates are ignored) with
-    numeric ``values``; it is read once.  For every ``edge -> offset`` the result holds
+    numeric ``values``; it is read once, the probe rows riding on each key's
+    earliest row.  For every ``edge -> offset`` the result holds
     ``<value>_before_<edge>`` = sum of ``value`` over dates < as_of - offset,
     plus ``<value>_total``.  Every key present in ``daily`` gets a row for
     every day.
