@@ -158,3 +158,10 @@ def test_mining_news_history_matches_sql(spark, sf001):
 
     df = news.digital_news_score_backfill(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("daily_mining_news_pressure.sql")) > 0
+
+
+def test_mining_history_columns_match_sql(spark, sf001):
+    from tests.compare import assert_same_rows, plan_sql
+
+    df = news.mining_news_history(spark, sf001).drop("id")
+    assert assert_same_rows(df, sf001, plan_sql("typed_mining_articles.sql")) > 0
