@@ -41,7 +41,6 @@ def status_changes(spark, root: str, start=None, end=None) -> DataFrame:
     from pyspark.sql import functions as F
 
     from riskloom.plans import news as news_plans
-    from riskloom.plans import shipping as shipping_plans
 
     start = start or news_plans.DEFAULT_START
     end = end or news_plans.DEFAULT_END
