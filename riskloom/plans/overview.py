@@ -18,7 +18,7 @@ from riskloom.functions.scoring import severity_rank, status_of_rank
 from riskloom.plans import balances, customs, news, prices, shipping, trade
 from riskloom.session import configure_session, shared_folder
 from riskloom.sources.feeds import read_feed
-from riskloom.sources.snapshots import write_snapshot
+from riskloom.sources.snapshots import read_snapshot, write_snapshot
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 SNAPSHOT_FOLDER = "riskloom_snapshots"
@@ -52,10 +52,12 @@ def refresh_scores(
 ) -> DataFrame:
     """Compute and write all eight score snapshots; return their row counts.
 
-    Each snapshot overwrites its own folder, so running again for the same
-    ``as_of`` replaces the snapshots, and a run stopped part way and started
-    again ends with exactly the rows of one uninterrupted run.  Row counts
-    are read back from the written files.
+    Each snapshot is written as a new run that readers
+    (:func:`riskloom.sources.snapshots.read_snapshot`) take as the latest,
+    so running again for the same ``as_of`` replaces the snapshots, and a
+    run stopped part way and started again ends with exactly the rows of one
+    uninterrupted run; nothing is deleted.  Row counts are read back from
+    the written files.
     """
     configure_session(spark)
     as_of = _as_date(as_of)
@@ -84,7 +86,7 @@ def risk_overview(
     if snapshots:
         folder = snapshots.rstrip("/")
         names = ("commodity_price_score", "news_score", "shipping_score", "imports_score", "export_score", "supply_score")
-        jobs = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+        jobs = {name: read_snapshot(spark, f"{folder}/{name}") for name in names}
     else:
         jobs = score_jobs(spark, root, as_of)
     export = jobs["export_score"]

@@ -1,7 +1,8 @@
 """Publishing the curated tables as snapshots, and the day-by-day histories.
 
-Each table is written to its own folder with overwrite semantics, so a
-rerun replaces it and a restarted run converges on the same files.  Tables
+Each table is written as a new run under its own folder; readers take the
+latest complete run, so a rerun replaces it and a restarted run converges on
+the same rows without deleting anything.  Tables
 whose job parses dates strictly fail before writing anything when a feed
 holds a bad date; run :func:`riskloom.plans.overview.strict_date_violations`
 first to see why.
@@ -67,8 +68,8 @@ def publish_histories(
 ) -> dict[str, str]:
     """Write the three score histories for [start, end], one partition per day.
 
-    Days already written outside the range are kept; days inside it are
-    replaced.
+    Days already written outside the range are kept; days inside it get a
+    new run, which readers take over the earlier ones.
     """
     configure_session(spark)
     out = (out_root or f"{shared_folder(spark)}/riskloom_histories").rstrip("/")

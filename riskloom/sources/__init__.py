@@ -1,6 +1,15 @@
 """Feed readers and snapshot writers."""
 
 from riskloom.sources.feeds import FEED_SCHEMAS, read_feed
-from riskloom.sources.snapshots import publish_view, write_partitions, write_snapshot
+from riskloom.sources.snapshots import (
+    publish_view,
+    read_partitions,
+    read_snapshot,
+    write_partitions,
+    write_snapshot,
+)
 
-__all__ = ["FEED_SCHEMAS", "read_feed", "write_snapshot", "write_partitions", "publish_view"]
+__all__ = [
+    "FEED_SCHEMAS", "read_feed", "write_snapshot", "read_snapshot", "write_partitions", "read_partitions",
+    "publish_view",
+]

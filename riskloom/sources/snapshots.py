@@ -1,39 +1,96 @@
-"""Snapshot sinks.
+"""Snapshot sinks that replace without deleting.
 
-A snapshot replaces the previous one atomically from the reader's point of
-view: ``mode("overwrite")`` on a path, or dynamic partition overwrite for
-histories keyed by day, so a rerun of one day replaces only that day.
+Every write goes to a new run folder (``snapshot_run=<utc time>-<random>``)
+under the table's path, and readers take the latest *complete* run (one
+with Spark's ``_SUCCESS`` marker).  A rerun therefore replaces what readers
+see, a run stopped part way is simply never read, and no earlier file is
+removed -- cleaning old runs is left to the storage's retention policy.
+
+Histories keyed by day are appended as ``as_of=<day>/snapshot_run=<run>``;
+readers keep, for each day, its latest run, so recomputing a day replaces
+that day and nothing else.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+RUN_COLUMN = "snapshot_run"
+
+
+def new_run_id() -> str:
+    """A run id that sorts by time: UTC timestamp plus a random suffix."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write ``df`` as a new run of the snapshot at ``path``; return its folder."""
+    target = f"{path.rstrip('/')}/{RUN_COLUMN}={new_run_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest complete run of the snapshot at ``path``, if any."""
+    fs, root = _filesystem(spark, path)
+    if not fs.exists(root):
+        return None
+    runs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{RUN_COLUMN}="):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                runs.append(name)
+    return f"{path.rstrip('/')}/{max(runs)}" if runs else None
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete run of the snapshot at ``path``."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no complete snapshot under {path}")
+    return spark.read.parquet(run)
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
-    """Write ``df`` partitioned by ``partition_col``.
+    """Append ``df`` as a new run, partitioned by ``partition_col`` then run.
 
-    Only the partitions present in ``df`` are replaced (dynamic partition
-    overwrite), so recomputing a day rewrites that day and nothing else.
     Rows are clustered by the partition column first so each task writes
-    few files.
+    few files.  Read it back with :func:`read_partitions`.
     """
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        df.withColumn(RUN_COLUMN, F.lit(new_run_id()))
+        .repartition(partition_col)
+        .write.mode("append")
+        .partitionBy(partition_col, RUN_COLUMN)
         .parquet(path)
     )
     return path
 
 
+def read_partitions(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
+    """Rows of the latest run of each ``partition_col`` value under ``path``.
+
+    The latest runs are picked from one row per partition value and run
+    (a small aggregate), then matched back by an equi-join.
+    """
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy(partition_col).agg(F.max(RUN_COLUMN).alias("__latest"))
+    kept = rows.join(F.broadcast(latest), partition_col).where(F.col(RUN_COLUMN) == F.col("__latest"))
+    return kept.drop(RUN_COLUMN, "__latest")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a live (recomputed on every read) temporary view."""
     df.createOrReplaceTempView(name)

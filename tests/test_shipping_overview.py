@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import overview, prices, shipping
-from riskloom.streaming.backfills import write_history
+from riskloom.sources.snapshots import read_snapshot
+from riskloom.streaming.backfills import read_history, write_history
 
 
 def test_momentum_means_in_unit_range(spark, sf001):
@@ -45,8 +46,13 @@ def test_history_rerun_replaces_days(spark, sf001, scratch_dir):
     path = os.path.join(scratch_dir, "shipping_history")
     write_history(shipping.shipping_score_backfill(spark, sf001, "2025-12-01", "2025-12-03"), path)
     write_history(shipping.shipping_score_backfill(spark, sf001, "2025-12-03", "2025-12-04"), path)
-    written = spark.read.parquet(path)
+    written = read_history(spark, path)
     assert written.count() == 4 * len(shipping.FREIGHT_WEIGHTS)
+    latest = shipping.shipping_score_backfill(spark, sf001, "2025-12-03", "2025-12-04")
+    day = written.where(F.col("as_of") == F.lit("2025-12-03").cast("date")).select(*latest.columns)
+    assert sorted(map(tuple, day.collect())) == sorted(
+        map(tuple, latest.where(F.col("as_of") == F.lit("2025-12-03").cast("date")).collect())
+    )
 
 
 def test_refresh_is_idempotent(spark, sf0001, scratch_dir):
@@ -54,7 +60,7 @@ def test_refresh_is_idempotent(spark, sf0001, scratch_dir):
     first = {r.score_name: r.row_count for r in overview.refresh_scores(spark, sf0001, "2025-12-31", out).collect()}
     second = {r.score_name: r.row_count for r in overview.refresh_scores(spark, sf0001, "2025-12-31", out).collect()}
     assert first == second and len(first) == 8
-    assert spark.read.parquet(os.path.join(out, "shipping_score")).count() == first["shipping_score"]
+    assert read_snapshot(spark, os.path.join(out, "shipping_score")).count() == first["shipping_score"]
     expected = prices.commodity_price_score(spark, sf0001).count()
     assert first["commodity_price_score"] == expected
 
@@ -62,7 +68,9 @@ def test_refresh_is_idempotent(spark, sf0001, scratch_dir):
 def test_refresh_defaults_to_shared_folder(spark, sf0001):
     counts = overview.refresh_scores(spark, sf0001, "2025-12-31").collect()
     root = overview.snapshot_root(spark, "2025-12-31")
-    assert spark.read.parquet(f"{root}/imports_score").count() == {r.score_name: r.row_count for r in counts}["imports_score"]
+    assert read_snapshot(spark, f"{root}/imports_score").count() == {r.score_name: r.row_count for r in counts}[
+        "imports_score"
+    ]
 
 
 def test_overview_worst_is_worst(spark, sf0001):
@@ -136,7 +144,7 @@ def test_publish_datasets_and_histories(spark, sf0001, scratch_dir):
     again = publish.publish_datasets(spark, sf0001, scratch_dir, names)
     assert counts == again and set(counts) == set(names)
     paths = publish.publish_histories(spark, sf0001, "2025-12-01", "2025-12-05", scratch_dir)
-    assert spark.read.parquet(paths["shipping_score_history"]).count() == 5 * len(shipping.FREIGHT_WEIGHTS)
+    assert read_history(spark, paths["shipping_score_history"]).count() == 5 * len(shipping.FREIGHT_WEIGHTS)
 
 
 def test_status_changes_brute_force(spark, sf001):
@@ -180,3 +188,16 @@ def test_shipping_history_table_matches_sql(spark, sf001):
 
     df = shipping.shipping_history(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("freight_quote_history.sql")) > 0
+
+
+def test_stopped_run_is_never_read(spark, scratch_dir):
+    from riskloom.sources.snapshots import RUN_COLUMN, write_snapshot
+
+    path = os.path.join(scratch_dir, "table")
+    write_snapshot(spark.range(3), path)
+    # A run folder without the completion marker, as a stopped job leaves it.
+    spark.range(100).write.parquet(os.path.join(path, f"{RUN_COLUMN}=99999999T999999999999Z-stopped"))
+    os.remove(os.path.join(path, f"{RUN_COLUMN}=99999999T999999999999Z-stopped", "_SUCCESS"))
+    assert read_snapshot(spark, path).count() == 3
+    write_snapshot(spark.range(5), path)
+    assert read_snapshot(spark, path).count() == 5
