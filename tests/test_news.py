@@ -165,3 +165,32 @@ def test_mining_history_columns_match_sql(spark, sf001):
 
     df = news.mining_news_history(spark, sf001).drop("id")
     assert assert_same_rows(df, sf001, plan_sql("typed_mining_articles.sql")) > 0
+
+
+def test_display_name_laws_on_random_slugs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up slugs: letters (some non-ASCII), hyphens and single blanks.  Letters
+    # whose upper case is two letters (such as the German sharp s) are left out:
+    # the rule itself turns them into a pair, so re-applying it is not a no-op.
+    slug = st.text(alphabet=st.sampled_from(list("abcXYZéÉøÅ- ")), min_size=1, max_size=12)
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(slug, min_size=1, max_size=20))
+    def check(slugs):
+        df = spark.createDataFrame([(s,) for s in slugs], "s string")
+        variants = df.select(
+            "s",
+            news_display_name("s").alias("n"),
+            news_display_name(F.upper("s")).alias("n_upper"),
+            news_display_name(F.replace(F.col("s"), F.lit("-"), F.lit(" "))).alias("n_blank"),
+            news_display_name(news_display_name("s")).alias("n_twice"),
+        ).collect()
+        for r in variants:
+            assert r.n == r.n_blank
+            assert r.n_twice == r.n
+            if r.s.upper().lower() == r.s.lower():
+                assert r.n_upper == r.n
+
+    check()
