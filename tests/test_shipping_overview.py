@@ -201,3 +201,21 @@ def test_stopped_run_is_never_read(spark, scratch_dir):
     assert read_snapshot(spark, path).count() == 3
     write_snapshot(spark.range(5), path)
     assert read_snapshot(spark, path).count() == 5
+
+
+def test_publish_view_is_live(spark):
+    from riskloom.sources.snapshots import publish_view
+
+    publish_view(spark.range(4), "riskloom_test_view")
+    assert spark.sql("SELECT count(*) AS n FROM riskloom_test_view").first().n == 4
+
+
+def test_command_line_preflight_and_refresh(spark, sf0001, scratch_dir, capsys):
+    from riskloom.__main__ import main
+
+    main(["preflight", "--root", sf0001])
+    assert "price_history" in capsys.readouterr().out
+    main(["refresh", "--root", sf0001, "--out", os.path.join(scratch_dir, "cli")])
+    assert read_snapshot(spark, os.path.join(scratch_dir, "cli", "shipping_score")).count() == len(
+        shipping.FREIGHT_WEIGHTS
+    )
