@@ -240,6 +240,24 @@ def with_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return docs.join(broadcast_counted(found), "row_id", "left")
 
 
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any other columns) with repeated text taken out of ``text``.
+
+    All rows stay.  A character that a stretch cuts in two is removed whole.
+    Rows that share a ``doc_id`` are treated as one place for their text.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, packed: pd.Series) -> pd.Series:
+        return pd.Series(
+            [t if p is None else without_stretches(t.encode("utf-8", "replace"), p)[0].decode("utf-8", "ignore") for t, p in zip(texts, packed)]
+        )
+
+    found = cut_lineage(repeated_stretches(docs.select(F.col("doc_id").alias("row_id"), "text"), length))
+    found = broadcast_counted(found.select(F.col("row_id").alias("_row_id"), F.col("stretches").alias("_stretches")))
+    return docs.join(found, F.col("doc_id") == F.col("_row_id"), "left").withColumn("text", cut("text", "_stretches")).select(*docs.columns)
+
+
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Size of every document, what is removed from it as repeated text, and a checksum of the rest."""
     docs = read_table(spark, root, "documents").select("doc_id", F.col("doc_id").alias("row_id"), "text")

@@ -235,6 +235,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     return signed.select("doc_id", "set_id").join(described, "set_id").select("doc_id", "class_id", "n_links")
 
 
+def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs``, all columns kept, without the documents that a near copy with a smaller id stands for.
+
+    Rows that share a ``doc_id`` stay or go together.
+    """
+    classes = similar_documents(docs, similarity)
+    gone = cut_lineage(classes.where("class_id != doc_id").select(F.col("doc_id").alias("_copy_id")).distinct())
+    return docs.join(broadcast_counted(gone), F.col("doc_id") == F.col("_copy_id"), "left_anti")
+
+
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, and its number of links."""
     return similar_documents(read_table(spark, root, "documents"))

@@ -215,6 +215,21 @@ def score_toxicity(docs: DataFrame, terms: list[str], index: ExampleIndex) -> Da
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
 
 
+def without_toxic(docs: DataFrame, terms: list[str], index: ExampleIndex, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that score below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast((terms, index))
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, examples = shared.value
+        reader = StemReader(known)
+        for batch in batches:
+            clean = [examples.vote(reader.counts(text.as_py() or ""))[0] < limit for text in batch.column(place)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels stays unseen, so results can be checked on it."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
