@@ -36,6 +36,7 @@ from riskloom.llm.text_hashes import SubstringHashes, mixed
 
 LENGTH = 200
 LARGE_NAME = 500
+PART_WIDTH = 16
 ROWS_PER_TASK_GROUP = 4_000
 RUN = "row_id long, first long, last long, name long, whole long, twin boolean"
 
@@ -107,8 +108,10 @@ def run_batch(parts: list[tuple]) -> pa.RecordBatch:
 def doubtful_text(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
     """The text of runs, to be sorted with the others of their name.
 
-    Where a name has over ``LARGE_NAME`` different runs, each string goes with
-    its own equals instead, so no task has to sort a name of any size.
+    Where a name has over ``LARGE_NAME`` different runs, its strings are named
+    anew by the part that strings at nearly the same distance from the sampled
+    position have in common.  That splits the name and keeps equal strings
+    together.
     """
     wanted = doubtful.groupBy("row_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"),
@@ -120,12 +123,10 @@ def doubtful_text(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFram
             rows: list[tuple] = []
             for row_id, text, *runs in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
                 raw = text_bytes(text)
-                own = SubstringHashes(raw).all_of_length(length).view(np.int64) if any(runs[3]) else None
+                hashes = SubstringHashes(raw) if any(runs[3]) else None
                 for first, last, name, large in zip(*runs):
-                    if large:
-                        rows.extend((row_id, p, int(own[p]), raw[p : p + length]) for p in range(first, last + 1))
-                    else:
-                        rows.append((row_id, first, name, raw[first : last + length]))
+                    parts = renamed(hashes, first, last, name, length) if large else [(first, last, name)]
+                    rows.extend((row_id, f, n, raw[f : l + length]) for f, l, n in parts)
                 if len(rows) > 50_000:
                     yield text_batch(rows)
                     rows = []
@@ -136,6 +137,21 @@ def doubtful_text(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFram
     return texts.mapInArrow(read, "row_id long, first long, name long, piece binary")
 
 
+def renamed(hashes: SubstringHashes, first: int, last: int, name: int, length: int) -> list[tuple[int, int, int]]:
+    """A run in parts of strings at similar distances from their sampled position, named by their common text."""
+    half = length // 2
+    starts = np.arange(first, last + length - half + 1)
+    sampled = starts[hashes.between(starts, starts + half).view(np.int64) == name]
+    places = np.arange(first, last + 1)
+    own = sampled[np.searchsorted(sampled, places)]
+    step = (own - places) // PART_WIDTH
+    fresh = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (step[1:] != step[:-1])]))
+    begins = own[fresh] - step[fresh] * PART_WIDTH
+    names = hashes.between(begins, begins + length - PART_WIDTH + 1) ^ mixed(step[fresh].astype(np.uint64))
+    lasts = np.concatenate([places[fresh[1:]] - 1, [last]])
+    return list(zip(places[fresh].tolist(), lasts.tolist(), names.view(np.int64).tolist()))
+
+
 def text_batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
     return pa.RecordBatch.from_arrays(
@@ -191,7 +207,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     runs = all_runs(docs, length)
     names = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("twin").alias("twin")).where("n > 1 or twin")
-    shared = cut_lineage(runs.join(broadcast_counted(cut_lineage(names.select("name"))), "name"))
+    shared = cut_lineage(runs.join(names.select("name"), "name"))
     wholes = cut_lineage(
         shared.groupBy("name", "whole").agg(
             F.count("*").alias("n"), F.max("twin").alias("twin"), F.min(F.struct("row_id", "first", "last")).alias("run")
@@ -202,8 +218,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .select("name", (F.col("kinds") > LARGE_NAME).alias("large"))
     )
     doubtful = cut_lineage(wholes.join(mixed_names, "name").select("name", "large", "run.*"))
-    sorted_out = repeated_suffixes(doubtful_text(docs, doubtful, length), doubtful.count(), length)
-    equal = shared.join(broadcast_counted(wholes.where("n > 1").select("name", "whole")), ["name", "whole"])
+    parts = doubtful.agg(F.sum(F.when(F.col("large"), length // PART_WIDTH).otherwise(1))).first()[0] or 0
+    sorted_out = repeated_suffixes(doubtful_text(docs, doubtful, length), parts, length)
+    equal = shared.join(wholes.where("n > 1").select("name", "whole"), ["name", "whole"])
     found = equal.select("row_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")).union(sorted_out)
 
     def merge(table: pa.Table) -> pa.Table:
