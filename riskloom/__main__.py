@@ -2,20 +2,28 @@
 
 Commands:
 
-* ``preflight`` -- list raw dates that would make strict jobs fail.
+* ``preflight`` -- write the list of raw dates that would make strict jobs fail.
 * ``refresh``   -- write the eight score snapshots for ``--as-of``.
 * ``publish``   -- write the curated tables (``--tables`` to choose).
 * ``history``   -- write the score histories for ``--start`` .. ``--end``.
-* ``overview``  -- print the risk overview for ``--as-of``.
+* ``overview``  -- write the risk overview for ``--as-of``.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import overview, publish
+from riskloom.session import shared_folder
+from riskloom.sources.snapshots import publish_snapshot
+
+
+def written(spark: SparkSession, report: DataFrame, out: str | None, name: str) -> None:
+    """Write a report as a snapshot and print where it lies and how many rows it has."""
+    path = publish_snapshot(report, f"{out or shared_folder(spark)}/{name}")
+    print(f"{path}\t{spark.read.parquet(path).count()}")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     if args.command == "preflight":
-        overview.strict_date_violations(spark, args.root).show(1000, truncate=False)
+        written(spark, overview.strict_date_violations(spark, args.root), args.out, "strict_date_violations")
     elif args.command == "refresh":
         overview.refresh_scores(spark, args.root, args.as_of, args.out).show()
     elif args.command == "publish":
@@ -45,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         for name, path in publish.publish_histories(spark, args.root, args.start, args.end, args.out).items():
             print(f"{name}\t{path}")
     else:
-        overview.risk_overview(spark, args.root, args.as_of).show(1000, truncate=False)
+        written(spark, overview.risk_overview(spark, args.root, args.as_of), args.out, "risk_overview")
 
 
 if __name__ == "__main__":

@@ -57,7 +57,12 @@ def ordered_ids(df: DataFrame, key: Column, name: str = "id") -> DataFrame:
     offsets need one small window over the distinct keys; rows of one key
     are numbered per input partition, so a hot key is not one task.
     """
-    positioned = _with_position(df.withColumn("__key", key))
+    # The key's text and a NULL flag stand for the key, so the join and the
+    # numbering below need the same distribution and rows move once.
+    keyed = df.withColumn("__key", key)
+    positioned = _with_position(
+        keyed.withColumn("__none", F.col("__key").isNull()).withColumn("__text", F.coalesce(F.col("__key").cast("string"), F.lit("")))
+    )
     # One row per key and input partition.  It is read twice below; each
     # read scans only the key column, so nothing is materialised.
     per_part = positioned.groupBy("__key", "__pid").agg(F.count("*").alias("__n"))
@@ -81,16 +86,13 @@ def ordered_ids(df: DataFrame, key: Column, name: str = "id") -> DataFrame:
     )
     ko = key_offsets.withColumnRenamed("__key", "__kkey")
     part_offsets = part_offsets.join(ko, part_offsets["__key"].eqNullSafe(ko["__kkey"])).select(
-        F.col("__key").alias("__okey"),
-        F.col("__pid").alias("__opid"),
+        F.col("__key").isNull().alias("__none"),
+        F.coalesce(F.col("__key").cast("string"), F.lit("")).alias("__text"),
+        "__pid",
         (F.col("__koff") + F.col("__poff")).alias("__off"),
     )
-    rank_in_part = F.row_number().over(Window.partitionBy("__key", "__pid").orderBy("__pos"))
-    joined = positioned.join(
-        part_offsets,
-        positioned["__key"].eqNullSafe(part_offsets["__okey"])
-        & (positioned["__pid"] == part_offsets["__opid"]),
-    )
+    rank_in_part = F.row_number().over(Window.partitionBy("__none", "__text", "__pid").orderBy("__pos"))
+    joined = positioned.join(part_offsets, ["__none", "__text", "__pid"])
     return joined.withColumn(name, (F.col("__off") + rank_in_part).cast("long")).drop(
-        "__key", "__mid", "__pid", "__pos", "__off", "__okey", "__opid"
+        "__key", "__none", "__text", "__mid", "__pid", "__pos", "__off"
     )

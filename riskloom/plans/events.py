@@ -7,7 +7,7 @@ so map tools can place countries and coordinates; no value changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COUNTRY, LATITUDE, LONGITUDE = "COUNTRY", "LATITUDE", "LONGITUDE"
@@ -62,3 +62,13 @@ def news_events(raw: DataFrame) -> DataFrame:
         casts["date"] = F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd"))
     roles = dict(NEWS_EVENT_COORDINATES) | {c: COUNTRY for c in NEWS_EVENT_COUNTRY_COLUMNS}
     return _tag(raw.withColumns(casts), roles)
+
+
+def geo_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`geo_events` of the coded event feed."""
+    return geo_events(spark.read.parquet(f"{root}/event_records.parquet"))
+
+
+def news_events_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`news_events` of the coded event feed."""
+    return news_events(spark.read.parquet(f"{root}/event_records.parquet"))

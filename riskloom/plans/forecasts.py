@@ -7,11 +7,13 @@ one ``inline`` generator (one scan), not a union of four scans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import first_of, strict_parse
 from riskloom.functions.text import display_name
+from riskloom.session import configure_session
+from riskloom.sources.feeds import read_feed
 
 HORIZONS = (1, 2, 3, 4)
 QUOTE_COLUMNS = ("symbol", "name", "last", "unit", "url", "importance")
@@ -134,3 +136,61 @@ def crop_outlook(raw: DataFrame) -> DataFrame:
 def transport_types(usage: DataFrame) -> DataFrame:
     """Commodity by freight index usage table, every column as text."""
     return usage.select(*[F.col(c).cast("string") for c in usage.columns])
+
+
+def _part(spark: SparkSession, root: str, table: str, feed: str) -> DataFrame:
+    """The rows of one feed in a table that several feeds share."""
+    configure_session(spark)
+    return read_feed(spark, root, table).where(F.col("feed") == feed).drop("feed")
+
+
+def commodity_forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`commodity_forecast` of the published quotes."""
+    return commodity_forecast(_part(spark, root, "price_forecasts", "commodity"))
+
+
+def shipping_forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`shipping_forecast` of the latest freight quotes."""
+    return shipping_forecast(_part(spark, root, "price_forecasts", "freight"))
+
+
+def digital_forecast_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`digital_forecast` of the published quotes."""
+    return digital_forecast(_part(spark, root, "price_forecasts", "digital"))
+
+
+def digital_forecast_values_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`digital_forecast_values` of the published quotes."""
+    return digital_forecast_values(_part(spark, root, "price_forecasts", "digital"))
+
+
+def commodity_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`commodity_summary` of the analysts' commentary."""
+    notes = _part(spark, root, "market_commentary", "commodity")
+    return commodity_summary(
+        notes.select(
+            F.col("commodities").alias("id"), F.col("forecast_extracted").alias("date"), "reason_type",
+            F.col("summaries").alias("opinion"), "countries",
+        )
+    )
+
+
+def digital_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`digital_summary` of the mining commentary."""
+    return digital_summary(_part(spark, root, "market_commentary", "digital"))
+
+
+def shipping_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`shipping_summary` of the freight commentary."""
+    return shipping_summary(_part(spark, root, "market_commentary", "freight"))
+
+
+def shipping_indices_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`shipping_indices` of the latest freight quotes and the freight commentary."""
+    notes = _part(spark, root, "market_commentary", "freight")
+    return shipping_indices(_part(spark, root, "price_forecasts", "freight"), notes)
+
+
+def crop_outlook_table(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`crop_outlook` of the crop commentary."""
+    return crop_outlook(_part(spark, root, "market_commentary", "crop").withColumnRenamed("forecast_extracted", "report_date"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import first_of
@@ -18,7 +18,7 @@ from riskloom.functions.scoring import severity_rank, status_of_rank
 from riskloom.plans import balances, customs, news, prices, shipping, trade
 from riskloom.session import configure_session, shared_folder
 from riskloom.sources.feeds import read_feed
-from riskloom.sources.snapshots import read_snapshot, write_snapshot
+from riskloom.sources.snapshots import publish_snapshot, read_snapshot
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 SNAPSHOT_FOLDER = "riskloom_snapshots"
@@ -57,15 +57,19 @@ def refresh_scores(
     so running again for the same ``as_of`` replaces the snapshots, and a
     run stopped part way and started again ends with exactly the rows of one
     uninterrupted run; nothing is deleted.  Row counts are read back from
-    the written files.
+    the written files.  The report of dates that strict jobs cannot parse is
+    written before the first score, and the risk overview after the last.
+    Every snapshot is also a table of its own name, so ``spark.table`` reads it.
     """
     configure_session(spark)
     as_of = _as_date(as_of)
     out = (out_root or snapshot_root(spark, as_of)).rstrip("/")
+    publish_snapshot(strict_date_violations(spark, root), f"{out}/strict_date_violations")
     counts = []
     for name, df in score_jobs(spark, root, as_of).items():
-        path = write_snapshot(df, f"{out}/{name}")
+        path = publish_snapshot(df, f"{out}/{name}")
         counts.append((name, spark.read.parquet(path).count()))
+    publish_snapshot(risk_overview(spark, root, as_of, snapshots=out), f"{out}/risk_overview")
     return spark.createDataFrame(counts, "score_name string, row_count long")
 
 
@@ -90,8 +94,7 @@ def risk_overview(
     else:
         jobs = score_jobs(spark, root, as_of)
     export = jobs["export_score"]
-    latest_q = export.groupBy("mapped_commodity_name").agg(F.max("quarter_num").alias("__latest"))
-    export = export.join(latest_q, "mapped_commodity_name", "left")
+    export = export.withColumn("__latest", F.max("quarter_num").over(Window.partitionBy("mapped_commodity_name")))
     parts = [
         ("price_status", jobs["commodity_price_score"], "mapped_commodity_name", F.col("latest_week_rank") == 1),
         ("news_status", jobs["news_score"], "commodity", F.lit(True)),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import balances, customs, news, prices, shipping, trade
 from riskloom.session import configure_session, shared_folder
-from riskloom.sources.snapshots import write_partitions, write_snapshot
+from riskloom.sources.snapshots import publish_snapshot, write_partitions
 
 DATASETS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_date_quarantine": prices.price_date_quarantine,
@@ -58,7 +58,7 @@ def publish_datasets(
     out = (out_root or f"{shared_folder(spark)}/riskloom_tables").rstrip("/")
     counts = {}
     for name in names or DATASETS:
-        path = write_snapshot(DATASETS[name](spark, root), f"{out}/{name}")
+        path = publish_snapshot(DATASETS[name](spark, root), f"{out}/{name}")
         counts[name] = spark.read.parquet(path).count()
     return counts
 

@@ -143,7 +143,8 @@ def index_days(spark: SparkSession, root: str) -> DataFrame:
     values.  Quotes are first reduced to one row per index and day (sum,
     count, min, max), so the bounds come from a window over days, not over
     quotes, and the feeds are read once.  The normalised sum of a day is
-    ``(sum - count * lo) / (hi - lo)``.
+    ``(sum - count * lo) / (hi - lo)``, and exactly 0 or the count on days
+    that never leave a bound, where rounding would leave a trace.
     """
     daily = index_levels(spark, root).groupBy("index_name", "date").agg(
         F.sum("level").alias("__sum"),
@@ -154,10 +155,17 @@ def index_days(spark: SparkSession, root: str) -> DataFrame:
     whole = Window.partitionBy("index_name")
     bounded = daily.withColumns({"lo": F.min("__lo").over(whole), "hi": F.max("__hi").over(whole)})
     span = F.col("hi") - F.col("lo")
+    count = F.col("__n").cast("double")
+    norm = (F.col("__sum") - count * F.col("lo")) / span
+    norm = (
+        F.when(F.col("__hi") == F.col("lo"), F.lit(0.0))
+        .when(F.col("__lo") == F.col("hi"), count)
+        .otherwise(F.least(F.greatest(norm, F.lit(0.0)), count))
+    )
     return bounded.select(
         "index_name",
         "date",
-        F.when(span != 0, (F.col("__sum") - F.col("__n") * F.col("lo")) / span).alias("norm_sum"),
+        F.when((span != 0) & (F.col("__n") > 0), norm).alias("norm_sum"),
         F.when(span != 0, F.col("__n")).otherwise(F.lit(0)).cast("long").alias("norm_count"),
     )
 

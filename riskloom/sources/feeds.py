@@ -84,6 +84,19 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("unit_measure", S), ("unit_description", S), ("obs_value", D),
         ("assessment_code", L),
     ),
+    "spot_prices": _schema(("product", S), ("product_name", S), ("period", S), ("duoarea", S), ("value", D)),
+    "price_forecasts": _schema(
+        ("feed", S), ("symbol", S), ("name", S), ("date", S), ("unit", S), ("url", S), ("last", D), ("importance", L),
+        *[
+            column
+            for k in range(1, 5)
+            for column in ((f"forecast{k}", D), (f"forecastdate{k}", S), (f"forecast{k}_perc_change", D))
+        ],
+    ),
+    "market_commentary": _schema(
+        ("feed", S), ("forecast_extracted", S), ("commodities", S), ("summaries", S), ("prompts", S),
+        ("claude_answer", S), ("reason_type", S), ("reasons", S), ("countries", S), ("source", S), ("change_type", S),
+    ),
     "commodity_crosswalk": _schema(
         ("sub_commodity", S), ("mapped_commodity_name", S), ("comtrade_hs_names", S),
         ("comtrade_hs_codes", L), ("te_news_commodity", S), ("te_commodity_history", S),

@@ -35,6 +35,23 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return target
 
 
+def publish_snapshot(df: DataFrame, path: str) -> str:
+    """Write a new run at ``path`` and switch the table named like its folder to it.
+
+    The table lies on one finished run only, so whoever reads the name sees
+    either the old snapshot or the new one.
+    """
+    target = write_snapshot(df, path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{target}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=target, source="parquet")
+    return target
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
@@ -67,7 +84,8 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
     """Append ``df`` as a new run, partitioned by ``partition_col`` then run.
 
     Rows are clustered by the partition column first so each task writes
-    few files.  Read it back with :func:`read_partitions`.
+    few files.  Read it back with :func:`read_partitions`, or by the view
+    named like the folder, which holds each day's latest run.
     """
     (
         df.withColumn(RUN_COLUMN, F.lit(new_run_id()))
@@ -76,6 +94,12 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
         .partitionBy(partition_col, RUN_COLUMN)
         .parquet(path)
     )
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    df.sparkSession.sql(
+        f"CREATE OR REPLACE VIEW `{name}` AS SELECT * EXCEPT ({RUN_COLUMN}, latest_run) FROM"
+        f" (SELECT *, max({RUN_COLUMN}) OVER (PARTITION BY `{partition_col}`) AS latest_run FROM parquet.`{path}`)"
+        f" WHERE {RUN_COLUMN} = latest_run"
+    )
     return path
 
 
@@ -87,7 +111,7 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str) -> DataF
     """
     rows = spark.read.parquet(path)
     latest = rows.groupBy(partition_col).agg(F.max(RUN_COLUMN).alias("__latest"))
-    kept = rows.join(F.broadcast(latest), partition_col).where(F.col(RUN_COLUMN) == F.col("__latest"))
+    kept = rows.join(latest, partition_col).where(F.col(RUN_COLUMN) == F.col("__latest"))
     return kept.drop(RUN_COLUMN, "__latest")
 
 

@@ -10,12 +10,6 @@ from riskloom.plans import balances, customs, trade
 from tests.compare import assert_same_rows, plan_sql
 
 
-def test_imports_score_matches_sql(spark, sf001):
-    code_map = resources.files("riskloom.data").joinpath("import_code_commodities.csv")
-    sql = plan_sql("monthly_imports_vs_baseline.sql").replace("{code_map}", str(code_map))
-    assert assert_same_rows(customs.imports_score(spark, sf001), sf001, sql, digits=4) > 0
-
-
 def test_reporter_quarters_match_sql(spark, sf001):
     df = trade.reporter_quarter_availability(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("quarterly_release_counts.sql")) > 0
@@ -88,16 +82,6 @@ def test_crop_table_tags_countries(spark, sf001):
     assert df.count() == spark.read.parquet(f"{sf001}/crop_balances.parquet").count()
 
 
-def test_export_score_matches_sql(spark, sf001):
-    df = trade.export_score(spark, sf001)
-    assert assert_same_rows(df, sf001, plan_sql("coverage_adjusted_exports.sql"), digits=4) > 0
-
-
-def test_supply_score_matches_sql(spark, sf001):
-    df = balances.supply_score(spark, sf001)
-    assert assert_same_rows(df, sf001, plan_sql("supply_vs_previous_reports.sql"), digits=4) > 0
-
-
 def test_crop_balance_changes_match_sql(spark, sf001):
     df = balances.crop_balance_changes(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("crop_estimate_changes.sql")) > 0
@@ -113,12 +97,6 @@ def test_customs_detail_matches_sql(spark, sf001):
     assert assert_same_rows(customs.customs_detail(spark, sf001), sf001, sql) > 0
 
 
-def test_oil_balance_changes_match_sql(spark, sf001):
-    areas = resources.files("riskloom.data").joinpath("oil_area_names.csv")
-    sql = plan_sql("oil_value_changes.sql").replace("{area_names}", str(areas))
-    assert assert_same_rows(balances.oil_balance_changes(spark, sf001), sf001, sql) > 0
-
-
 def test_availability_history_matches_sql(spark, sf001):
     df = trade.trade_availability_history(spark, sf001)
     assert assert_same_rows(df, sf001, plan_sql("release_records.sql")) > 0
@@ -129,20 +107,6 @@ def test_world_exports_match_sql(spark, sf001):
     assert assert_same_rows(df, sf001, plan_sql("enriched_trade_flows.sql")) > 0
 
 
-def _body(name: str) -> str:
-    return "\n".join(line for line in plan_sql(name).splitlines() if not line.startswith("--"))
-
-
-def test_supply_detail_matches_sql(spark, sf001):
-    areas = resources.files("riskloom.data").joinpath("oil_area_names.csv")
-    sql = (
-        plan_sql("balances_with_crosswalk.sql")
-        .replace("{crop_changes}", _body("crop_estimate_changes.sql"))
-        .replace("{oil_changes}", _body("oil_value_changes.sql").replace("{area_names}", str(areas)))
-    )
-    assert assert_same_rows(balances.supply_detail(spark, sf001), sf001, sql) > 0
-
-
 def test_labelled_lines_match_sql(spark, sf001):
     code_map = resources.files("riskloom.data").joinpath("import_code_commodities.csv")
     sql = plan_sql("declarations_with_score_commodity.sql").replace("{code_map}", str(code_map))

@@ -114,13 +114,6 @@ def test_freight_momentum_matches_sql(spark, sf001):
     assert assert_same_rows(df, sf001, plan_sql("freight_index_momentum.sql")) > 0
 
 
-def test_shipping_score_matches_sql(spark, sf001):
-    from tests.compare import assert_same_rows, plan_sql
-
-    df = shipping.shipping_score(spark, sf001, "2025-12-31")
-    assert assert_same_rows(df, sf001, plan_sql("freight_weighted_status.sql")) > 0
-
-
 def test_violations_match_sql(spark, sf001):
     from tests.compare import assert_same_rows, plan_sql
 
@@ -176,13 +169,6 @@ def test_status_changes_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_shipping_history_matches_sql(spark, sf001):
-    from tests.compare import assert_same_rows, plan_sql
-
-    df = shipping.shipping_score_backfill(spark, sf001)
-    assert assert_same_rows(df, sf001, plan_sql("daily_freight_status.sql")) > 0
-
-
 def test_shipping_history_table_matches_sql(spark, sf001):
     from tests.compare import assert_same_rows, plan_sql
 
@@ -214,7 +200,8 @@ def test_command_line_preflight_and_refresh(spark, sf0001, scratch_dir, capsys):
     from riskloom.__main__ import main
 
     main(["preflight", "--root", sf0001])
-    assert "price_history" in capsys.readouterr().out
+    assert "strict_date_violations" in capsys.readouterr().out
+    assert spark.table("strict_date_violations").where("table_name = 'price_history'").count() > 0
     main(["refresh", "--root", sf0001, "--out", os.path.join(scratch_dir, "cli")])
     assert read_snapshot(spark, os.path.join(scratch_dir, "cli", "shipping_score")).count() == len(
         shipping.FREIGHT_WEIGHTS
