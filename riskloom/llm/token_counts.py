@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import read_table
 from riskloom.llm.word_bpe import ChunkCache, WordSplitter, chunks
 
-CACHED_CHUNKS = 500_000
-CACHED_WORDS = 300_000
+CACHED_CHUNKS = 900_000
+CACHED_WORDS = 600_000
 TOKEN_LIMIT = 2048
 
 

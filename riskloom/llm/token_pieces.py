@@ -8,10 +8,10 @@ document's neighbours, and every id lies in exactly one piece.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.word_bpe import ChunkCache, WordSplitter, chunks
 
-CACHED_CHUNKS = 400_000
-CACHED_WORDS = 300_000
+CACHED_CHUNKS = 700_000
+CACHED_WORDS = 500_000
 DOCS_PER_GROUP = 8_000
 
 
@@ -30,12 +30,13 @@ class TokenIds:
     def __init__(self, path: str):
         self.splitter = WordSplitter(path)
         self.model = self.splitter.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.splitter.tokenizer.get_vocab_size() < 1 << 16 else "<u4")
+        self.code = "H" if self.splitter.tokenizer.get_vocab_size() < 1 << 16 else "I"
+        self.width = array(self.code).itemsize
         self.cache = ChunkCache(self.encode_chunk, CACHED_CHUNKS)
         self.words = ChunkCache(self.encode_word, CACHED_WORDS)
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.code, ids).tobytes()
 
     def encode_word(self, word: str) -> bytes:
         return self.pack([token.id for token in self.model.tokenize(word)])
@@ -68,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        end, width = own.pack([end_id]), own.dtype.itemsize
+        end, width = own.pack([end_id]), own.width
         for batch in batches:
             rows: list[tuple] = []
             held = 0
