@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.word_bpe import ChunkCache, WordSplitter, chunks
 
-CACHED_CHUNKS = 700_000
-CACHED_WORDS = 500_000
+CACHED_CHUNKS = 500_000
+CACHED_WORDS = 200_000
 DOCS_PER_GROUP = 8_000
 
 
