@@ -64,7 +64,9 @@ class WordSplitter:
     def words(self, stretch: str) -> list[str]:
         """The byte-level words of a stretch that holds no special token."""
         if PLAIN_CHUNK.fullmatch(stretch):
-            return [w.translate(self.letters) for w in self.pattern.findall(stretch.lower())]
+            lowered = stretch.lower()
+            found = [lowered] if lowered.isalpha() else self.pattern.findall(lowered)
+            return found if lowered.isascii() else [w.translate(self.letters) for w in found]
         normal = self.tokenizer.normalizer.normalize_str(stretch)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
