@@ -11,13 +11,14 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.word_bpe import ChunkCache, WordSplitter, chunks
+from riskloom.llm.word_bpe import PLAIN_CHUNK, ChunkCache, WordSplitter, chunks
 
 CACHED_CHUNKS = 500_000
 CACHED_WORDS = 200_000
@@ -39,9 +40,15 @@ class TokenIds:
         return array(self.code, ids).tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        return self.pack([token.id for token in self.model.tokenize(word)])
+        tokens = self.model.tokenize(word)
+        return self.pack([tokens[0].id] if len(tokens) == 1 else [token.id for token in tokens])
 
     def encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            lowered = chunk.lower()
+            return self.encode_word(chunk) if chunk == lowered else self.cache[lowered]
+        if chunk[-1:] in punctuation and chunk[:-1].isalpha() and PLAIN_CHUNK.fullmatch(chunk):
+            return self.cache[chunk[:-1]] + self.words[chunk[-1]]
         ids = []
         for place, part in enumerate(self.splitter.parts(chunk)):
             if place % 2:
