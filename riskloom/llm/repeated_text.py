@@ -38,6 +38,7 @@ LENGTH = 200
 LARGE_NAME = 500
 PART_WIDTH = 16
 ROWS_PER_TASK_GROUP = 4_000
+DOCS_PER_MERGE_GROUP = 500
 RUN = "row_id long, first long, last long, name long, whole long, twin boolean"
 
 
@@ -234,7 +235,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             packed.append(np.stack([start[fresh], end[last]], axis=1).astype("<i8").tobytes())
         return pa.table({"row_id": pa.array(rows, pa.int64()), "stretches": pa.array(packed, pa.binary())})
 
-    groups = max(1, docs.count() // ROWS_PER_TASK_GROUP)
+    groups = max(1, docs.count() // DOCS_PER_MERGE_GROUP)
     return (
         found.withColumn("task_group", F.pmod(F.xxhash64("row_id"), F.lit(groups)))
         .groupBy("task_group").applyInArrow(merge, "row_id long, stretches binary")
