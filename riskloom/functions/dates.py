@@ -29,6 +29,10 @@ LAYOUTS: dict[str, tuple[str, str]] = {
         "d/M/yyyy H:m:s",
         r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
     ),
+    "d/M/yyyy HH:mm:ss": (
+        "d/M/yyyy HH:mm:ss",
+        r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    ),
     "yyyy-M-d H:m:s": (
         "yyyy-M-d H:m:s",
         r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",

@@ -28,10 +28,10 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, path: str) -> str:
+def write_snapshot(df: DataFrame, path: str, *partition_cols: str) -> str:
     """Write ``df`` as a new run of the snapshot at ``path``; return its folder."""
     target = f"{path.rstrip('/')}/{RUN_COLUMN}={new_run_id()}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(target)
     return target
 
 
