@@ -71,46 +71,43 @@ def signatures(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_id long, buckets array<long>")
 
 
-def token_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id, copies, tokens`` (32-bit hashes) of the ``wanted`` representatives."""
+def token_sets(docs: DataFrame, wanted: DataFrame, similarity: float) -> DataFrame:
+    """``set_id, copies, tokens, steps`` of the ``wanted`` representatives.
+
+    ``tokens`` are 32-bit hashes; ``steps`` holds the tokens sampled for each
+    further split, so that splitting need not move whole sets.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [(shingle_set(t.as_py() or "") >> np.uint64(32)).astype("<u4").tobytes() for t in batch.column(2)]
+            tokens = [(shingle_set(t.as_py() or "") >> np.uint64(32)).astype("<u4") for t in batch.column(2)]
+            steps = [[chosen(t, len(t), 1000 + depth, similarity).view(np.int64) for depth in range(DEPTH)] for t in tokens]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(tokens, pa.binary())], ["set_id", "copies", "tokens"]
+                [
+                    batch.column(0), batch.column(1), pa.array([t.tobytes() for t in tokens], pa.binary()),
+                    pa.array(steps, pa.list_(pa.list_(pa.int64()))),
+                ],
+                ["set_id", "copies", "tokens", "steps"],
             )
 
     texts = docs.select("doc_id", "text").join(broadcast_counted(wanted), "doc_id")
-    read_sets = texts.select("set_id", "copies", "text").mapInArrow(read, "set_id long, copies long, tokens binary")
+    read_sets = texts.select("set_id", "copies", "text").mapInArrow(
+        read, "set_id long, copies long, tokens binary, steps array<array<long>>"
+    )
     return read_sets.dropDuplicates(["set_id"])
 
 
-def split_large(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def split_large(members: DataFrame, steps: DataFrame) -> DataFrame:
     """``key, set_id`` with buckets of over ``LARGE_BUCKET`` sets split by further tokens, ``DEPTH`` times at most."""
-
-    def split(depth: int):
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys, ids = [], []
-                for key, set_id, raw in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                    tokens = np.frombuffer(raw, "<u4")
-                    new = mixed(chosen(tokens, len(tokens), 1000 + depth, similarity) ^ np.uint64(key % 2**64)).view(np.int64)
-                    keys.append(new)
-                    ids.append(np.full(len(new), set_id))
-                columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (keys, ids)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "set_id"])
-
-        return apply
-
     small, large = members.where(F.col("n") <= LARGE_BUCKET), members.where(F.col("n") > LARGE_BUCKET)
     parts = [small.select("key", "set_id")]
     for depth in range(DEPTH):
         if large.isEmpty():
             break
-        children = large.select("key", "set_id").join(sets, "set_id").select("key", "set_id", "tokens").mapInArrow(
-            split(depth), "key long, set_id long"
-        )
+        sampled = steps.select("set_id", F.col("steps")[depth].alias("sampled"))
+        children = large.select("key", "set_id").join(sampled, "set_id").select(
+            "set_id", "key", F.explode("sampled").alias("token")
+        ).select(F.xxhash64("key", "token").alias("key"), "set_id")
         level = cut_lineage(with_sizes(cut_lineage(children)))
         whole = level.where(F.col("n") > LARGE_BUCKET)
         parts.append(level.where(F.col("n") <= LARGE_BUCKET).select("key", "set_id"))
@@ -194,8 +191,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     starts = classes.select("set_id", F.explode(F.array_distinct("buckets")).alias("key"))
     members = cut_lineage(with_sizes(starts))
     wanted = cut_lineage(members.select("set_id").distinct().join(classes.drop("buckets"), "set_id"))
-    sets = cut_lineage(token_sets(docs, wanted))
-    leaves = cut_lineage(with_sizes(split_large(members, sets, similarity)))
+    sets = cut_lineage(token_sets(docs, wanted, similarity))
+    leaves = cut_lineage(with_sizes(split_large(members, sets.select("set_id", "steps"))))
     keys = leaves.groupBy("set_id").agg(F.collect_set("key").alias("keys"))
     blocks = F.ceil(F.col("n") / BLOCK)
     part = F.when(F.col("n") > 2 * BLOCK, F.pmod(F.xxhash64("set_id", "key"), blocks)).otherwise(F.lit(0))
@@ -207,7 +204,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
             "key", "set_id", "part", (F.col("part") != F.col("other")).alias("across"),
             F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
         )
-        .join(sets.join(keys, "set_id"), "set_id")
+        .join(sets.drop("steps").join(keys, "set_id"), "set_id")
         .withColumn("task_group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups)))
     )
 
