@@ -2,11 +2,11 @@
 
 The join follows chosen paths.  Every set of shingles samples about one of its
 tokens; sets that sampled the same token share a bucket.  Large buckets are
-split again by further sampled tokens, and the sampling is repeated in
-independent runs until a pair at the threshold is met with the target
-probability.  The sets of a small bucket are all compared, by exact
-intersection.  Near copies that no token tells apart stay together in a large
-bucket, which is then compared block by block.
+split again by further tokens, sampled anew for every bucket, and the sampling
+is repeated in independent runs until a pair at the threshold is met with the
+target probability, splits included.  The sets of a small bucket are all
+compared, by exact intersection.  A large bucket of near copies is not split,
+as its parts would take as many comparisons; it is compared block by block.
 
 Texts with equal sets form one class and are compared once.  A pair that meets
 in several buckets counts in the first of them, so the numbers of links are
@@ -16,12 +16,13 @@ exact for all pairs met.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, exp, log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
@@ -32,6 +33,10 @@ SIMILARITY = 0.8
 TARGET_RECALL = 0.998
 LARGE_BUCKET = 200
 DEPTH = 3
+SPLIT_TOKENS = 2.5
+SKETCH_BITS = 16
+SKETCH_SEEDS = np.random.default_rng(2026).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64)
+DRAWS_AT_ONCE = 1 << 20
 BLOCK = 256
 ROWS_PER_TASK_GROUP = 2_000
 
@@ -39,93 +44,131 @@ ROWS_PER_TASK_GROUP = 2_000
 def runs_needed(similarity: float, recall: float) -> int:
     """Runs after which a pair at the threshold has met with probability ``recall``.
 
-    Two sets of equal size at Jaccard similarity s share 2s/(1+s) of their
-    tokens and sample 1/s tokens each, so they miss each other in a run with
-    probability exp(-2/(1+s)).
+    Two sets at Jaccard similarity s share at least s times the tokens of the
+    larger one.  Of these both sample 1 at the start and ``SPLIT_TOKENS`` * s at
+    each split on average, and each shared sample leads to a bucket of its own,
+    so the probability to stay together follows from the last split upwards.
     """
-    return ceil(log(1 - recall) / log(exp(-2 / (1 + similarity))))
+    together = 1.0
+    for _ in range(DEPTH):
+        together = 1 - exp(-SPLIT_TOKENS * similarity * together)
+    return ceil(-log(1 - recall) / together)
 
 
-def chosen(tokens: np.ndarray, size: int, seed: int, similarity: float) -> np.ndarray:
-    """The tokens that a set of ``size`` samples under ``seed``: 1 / similarity on average."""
-    draws = mixed(tokens.astype(np.uint64) ^ np.uint64(0x5851F42D4C957F2D * (seed + 1) % 2**64))
-    limit = min(2**64 - 1, int(2**64 / (similarity * max(size, 1))))
-    return draws[draws <= np.uint64(limit)]
+def chosen(tokens: np.ndarray, seeds: np.ndarray, expected: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that a set samples under each seed, ``expected`` on average: places in ``seeds``, and bucket keys."""
+    tokens, seeds = tokens.astype(np.uint64), mixed(seeds.astype(np.uint64))
+    limit = np.uint64(min(2**64 - 1, int(2**64 * expected / max(len(tokens), 1))))
+    places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    step = max(1, DRAWS_AT_ONCE // max(len(tokens), 1))
+    for low in range(0, len(seeds), step):
+        draws = mixed(tokens[None, :] ^ seeds[low : low + step, None])
+        rows, columns = np.nonzero(draws <= limit)
+        places.append(rows + low)
+        keys.append(draws[rows, columns])
+    return np.concatenate(places), np.concatenate(keys)
+
+
+def sketch(tokens: np.ndarray) -> int:
+    """One bit of each of ``SKETCH_BITS`` least hashes; two sets agree in a bit by more than chance as they are similar."""
+    if not len(tokens):
+        return 0
+    return sum(int(mixed(tokens ^ seed).min() & np.uint64(1)) << bit for bit, seed in enumerate(SKETCH_SEEDS))
 
 
 def signatures(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
-    """``doc_id``, the hash of its shingle set and the buckets it starts in."""
+    """``doc_id``, the hash of its shingle set, the set's sketch and the buckets it starts in."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = np.arange(1, runs + 1)
         for batch in batches:
-            ids, keys = [], []
+            ids, sketches, keys = [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py() or "")
                 ids.append(mixed((tokens.sum(keepdims=True) + np.uint64(len(tokens))).astype(np.uint64)).view(np.int64)[0])
-                keys.append(np.concatenate([chosen(tokens, len(tokens), r, similarity) for r in range(runs)]).view(np.int64))
+                sketches.append(sketch(tokens))
+                keys.append(chosen(tokens, seeds, 1 / similarity)[1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "set_id", "buckets"],
+                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sketches, pa.int32()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "set_id", "sketch", "buckets"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_id long, buckets array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_id long, sketch int, buckets array<long>")
+
 
+def paths(tokens: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each split of the buckets ``keys``, and of their parts, takes a set: bucket and part."""
+    parents, parts = [], []
+    for _ in range(DEPTH):
+        places, found = chosen(tokens, keys, SPLIT_TOKENS)
+        parents.append(keys[places])
+        parts.append(found)
+        keys = found
+    return np.concatenate(parents).view(np.int64), np.concatenate(parts).view(np.int64)
 
-def token_sets(docs: DataFrame, wanted: DataFrame, similarity: float) -> DataFrame:
-    """``set_id, copies, tokens, steps`` of the ``wanted`` representatives.
 
-    ``tokens`` are 32-bit hashes; ``steps`` holds the tokens sampled for each
-    further split, so that splitting need not move whole sets.
+def token_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, copies, tokens, parents, parts`` of the ``wanted`` representatives.
+
+    ``tokens`` are 32-bit hashes; ``parents`` and ``parts`` say where each
+    split of the set's ``crowded`` buckets takes it, so that splitting need not
+    move whole sets.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [(shingle_set(t.as_py() or "") >> np.uint64(32)).astype("<u4") for t in batch.column(2)]
-            steps = [[chosen(t, len(t), 1000 + depth, similarity).view(np.int64) for depth in range(DEPTH)] for t in tokens]
+            tokens = [(shingle_set(t.as_py() or "") >> np.uint64(32)).astype("<u4") for t in batch.column(3)]
+            steps = [paths(t, np.array(keys, np.int64).view(np.uint64)) for t, keys in zip(tokens, batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), batch.column(1), pa.array([t.tobytes() for t in tokens], pa.binary()),
-                    pa.array(steps, pa.list_(pa.list_(pa.int64()))),
+                    *(pa.array([step[side] for step in steps], pa.list_(pa.int64())) for side in (0, 1)),
                 ],
-                ["set_id", "copies", "tokens", "steps"],
+                ["set_id", "copies", "tokens", "parents", "parts"],
             )
 
     texts = docs.select("doc_id", "text").join(broadcast_counted(wanted), "doc_id")
-    read_sets = texts.select("set_id", "copies", "text").mapInArrow(
-        read, "set_id long, copies long, tokens binary, steps array<array<long>>"
+    read_sets = texts.select("set_id", "copies", "crowded", "text").mapInArrow(
+        read, "set_id long, copies long, tokens binary, parents array<long>, parts array<long>"
     )
     return read_sets.dropDuplicates(["set_id"])
 
 
-def split_large(members: DataFrame, steps: DataFrame) -> DataFrame:
-    """``key, set_id`` with buckets of over ``LARGE_BUCKET`` sets split by further tokens, ``DEPTH`` times at most."""
-    small, large = members.where(F.col("n") <= LARGE_BUCKET), members.where(F.col("n") > LARGE_BUCKET)
-    parts = [small.select("key", "set_id")]
-    for depth in range(DEPTH):
-        if large.isEmpty():
-            break
-        sampled = steps.select("set_id", F.col("steps")[depth].alias("sampled"))
-        children = large.select("key", "set_id").join(sampled, "set_id").select(
-            "set_id", "key", F.explode("sampled").alias("token")
-        ).select(F.xxhash64("key", "token").alias("key"), "set_id")
-        level = cut_lineage(with_sizes(cut_lineage(children)))
-        whole = level.where(F.col("n") > LARGE_BUCKET)
-        parts.append(level.where(F.col("n") <= LARGE_BUCKET).select("key", "set_id"))
-        large = whole
-    parts.append(large.select("key", "set_id"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+def split_crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key, set_id`` with crowded buckets split by further tokens, ``DEPTH`` times at most."""
+    leaves, crowded = [members.where("not crowded")], members.where("crowded")
+    if not crowded.isEmpty():
+        steps = cut_lineage(
+            sets.where(F.size("parents") > 0).select("set_id", F.explode(F.arrays_zip("parents", "parts")).alias("step"))
+            .select("set_id", F.col("step.parents").alias("key"), F.col("step.parts").alias("part"))
+        )
+        for _ in range(DEPTH):
+            parts = crowded.select("key", "set_id", "sketch").join(steps, ["key", "set_id"])
+            level = cut_lineage(with_sizes(cut_lineage(parts.select(F.col("part").alias("key"), "set_id", "sketch"))))
+            leaves.append(level.where("not crowded"))
+            crowded = level.where("crowded")
+            if crowded.isEmpty():
+                break
+    return reduce(DataFrame.union, [part.select("key", "set_id", "sketch") for part in [*leaves, crowded]])
 
 
 def with_sizes(members: DataFrame) -> DataFrame:
-    """``members`` of buckets of two sets or more, with the bucket's size; equal buckets are kept once."""
+    """``members`` of buckets of two sets or more, with the bucket's size; equal buckets are kept once.
+
+    A bucket is ``crowded`` if it is large and a split saves comparisons.  Its
+    parts take ``SPLIT_TOKENS`` times the mean similarity of its sets as many
+    comparisons as the whole; the sketches estimate that mean.
+    """
+    signs = [F.avg(F.when(F.col("sketch").bitwiseAND(1 << bit) > 0, 1.0).otherwise(-1.0)) for bit in range(SKETCH_BITS)]
+    similarity = reduce(Column.__add__, [sign * sign for sign in signs]) / SKETCH_BITS
     buckets = members.groupBy("key").agg(
-        F.count("*").alias("n"), F.bit_xor("set_id").alias("x"), F.bit_xor(F.xxhash64("set_id")).alias("y")
+        F.count("*").alias("n"), F.bit_xor("set_id").alias("x"), F.bit_xor(F.xxhash64("set_id")).alias("y"),
+        similarity.alias("similarity"),
+    )
+    distinct = buckets.where("n > 1").groupBy("n", "x", "y").agg(
+        F.min(F.struct("key", ((F.col("n") > LARGE_BUCKET) & (F.col("similarity") * SPLIT_TOKENS < 1)).alias("crowded"))).alias("b")
     )
-    distinct = buckets.where("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
-    return members.join(distinct.select("key", "n"), "key").select("key", "set_id", "n")
+    return members.join(distinct.select("b.key", "n", "b.crowded"), "key").select("key", "set_id", "sketch", "n", "crowded")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -186,13 +229,15 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """
     signed = cut_lineage(signatures(docs, similarity, runs_needed(similarity, recall)))
     classes = signed.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"),
+        F.first("buckets").alias("buckets"),
     )
-    starts = classes.select("set_id", F.explode(F.array_distinct("buckets")).alias("key"))
+    starts = classes.select("set_id", "sketch", F.explode(F.array_distinct("buckets")).alias("key"))
     members = cut_lineage(with_sizes(starts))
-    wanted = cut_lineage(members.select("set_id").distinct().join(classes.drop("buckets"), "set_id"))
-    sets = cut_lineage(token_sets(docs, wanted, similarity))
-    leaves = cut_lineage(with_sizes(split_large(members, sets.select("set_id", "steps"))))
+    crowded = members.groupBy("set_id").agg(F.collect_list(F.when(F.col("crowded"), F.col("key"))).alias("crowded"))
+    wanted = cut_lineage(crowded.join(classes.select("set_id", "doc_id", "copies"), "set_id"))
+    sets = cut_lineage(token_sets(docs, wanted))
+    leaves = cut_lineage(with_sizes(split_crowded(members, sets)))
     keys = leaves.groupBy("set_id").agg(F.collect_set("key").alias("keys"))
     blocks = F.ceil(F.col("n") / BLOCK)
     part = F.when(F.col("n") > 2 * BLOCK, F.pmod(F.xxhash64("set_id", "key"), blocks)).otherwise(F.lit(0))
@@ -204,7 +249,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
             "key", "set_id", "part", (F.col("part") != F.col("other")).alias("across"),
             F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
         )
-        .join(sets.drop("steps").join(keys, "set_id"), "set_id")
+        .join(sets.select("set_id", "copies", "tokens").join(keys, "set_id"), "set_id")
         .withColumn("task_group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups)))
     )
 
@@ -222,7 +267,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     found = cut_lineage(placed.groupBy("task_group").applyInArrow(compare, "set_id long, links long, root long"))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    linked = classes.drop("buckets").join(links, "set_id", "left").join(
+    linked = classes.drop("buckets", "sketch").join(links, "set_id", "left").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).withColumn("root", F.coalesce("root", "set_id"))
     least = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))

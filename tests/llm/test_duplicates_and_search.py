@@ -51,6 +51,31 @@ def test_links_and_classes_match_brute_force(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_distinct_near_copies_stay_whole(spark):
+    # Made-up words: groups of edited copies, and texts that share a long passage but are no near copies.
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(5000)]
+    texts = []
+    for _ in range(4):
+        base = draw.choices(words, k=300)
+        for _ in range(260):
+            copy = list(base)
+            for spot in draw.sample(range(300), 2):
+                copy[spot] = draw.choice(words)
+            texts.append(" ".join(copy))
+    passage = draw.choices(words, k=60)
+    texts += [" ".join(passage + draw.choices(words, k=100)) for _ in range(600)]
+    # Pairs within the common passage's buckets, which have to be split.
+    texts += [f"{text} {text[:6]}" for text in texts[-20:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in similar_documents(rows).collect()}
+    for start in range(0, 1040, 260):
+        group = [found[i] for i in range(start, start + 260)]
+        assert {r.class_id for r in group} == {start}
+        assert sum(r.n_links for r in group) >= 0.998 * 260 * 259
+    assert [found[i].class_id for i in range(1040, 1660)] == [*range(1040, 1640), *range(1620, 1640)]
+
+
 @pytest.mark.parametrize("large", [500, 1])
 def test_removed_bytes_match_brute_force(docs, monkeypatch, large):
     monkeypatch.setattr(repeated_text, "LARGE_NAME", large)
