@@ -22,7 +22,7 @@ from math import ceil, exp, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
@@ -76,6 +76,11 @@ def sketch(tokens: np.ndarray) -> int:
     return sum(int(mixed(tokens ^ seed).min() & np.uint64(1)) << bit for bit, seed in enumerate(SKETCH_SEEDS))
 
 
+def set_name(tokens: np.ndarray) -> int:
+    """One 64-bit hash for a whole set."""
+    return int(mixed((tokens.sum(keepdims=True) + np.uint64(len(tokens))).astype(np.uint64)).view(np.int64)[0])
+
+
 def signatures(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
     """``doc_id``, the hash of its shingle set, the set's sketch and the buckets it starts in."""
 
@@ -85,7 +90,7 @@ def signatures(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
             ids, sketches, keys = [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py() or "")
-                ids.append(mixed((tokens.sum(keepdims=True) + np.uint64(len(tokens))).astype(np.uint64)).view(np.int64)[0])
+                ids.append(set_name(tokens))
                 sketches.append(sketch(tokens))
                 keys.append(chosen(tokens, seeds, 1 / similarity)[1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -227,6 +232,14 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     leads to.  Null and empty texts, and texts of blanks, are copies of each
     other.  Rows that share a ``doc_id`` count as separate copies.
     """
+    return classified_rows(docs, similarity, recall).select("doc_id", "class_id", "n_links")
+
+
+def classified_rows(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """The rows of ``similar_documents`` with their ``set_id``, and whether this set ``leads`` its class.
+
+    One set leads each class; it holds a row with the least ``doc_id``.
+    """
     signed = cut_lineage(signatures(docs, similarity, runs_needed(similarity, recall)))
     classes = signed.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"),
@@ -270,21 +283,38 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     linked = classes.drop("buckets", "sketch").join(links, "set_id", "left").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).withColumn("root", F.coalesce("root", "set_id"))
-    least = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "set_id"))
+    least = linked.groupBy("root").agg(first.alias("first"))
     described = linked.join(least, "root").select(
-        "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "set_id", F.col("first.doc_id").alias("class_id"), (F.col("first.set_id") == F.col("set_id")).alias("leads"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return signed.select("doc_id", "set_id").join(described, "set_id").select("doc_id", "class_id", "n_links")
+    return signed.select("doc_id", "set_id").join(described, "set_id")
 
 
 def one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs``, all columns kept, without the documents that a near copy with a smaller id stands for.
+    """``docs``, all columns kept, with exactly one row of each class: one with the least ``doc_id``.
 
-    Rows that share a ``doc_id`` stay or go together.
+    Rows that share a ``doc_id`` are told apart by their texts.
     """
-    classes = similar_documents(docs, similarity)
-    gone = cut_lineage(classes.where("class_id != doc_id").select(F.col("doc_id").alias("_copy_id")).distinct())
-    return docs.join(broadcast_counted(gone), F.col("doc_id") == F.col("_copy_id"), "left_anti")
+    kept = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    ids = cut_lineage(
+        classified_rows(docs, similarity, TARGET_RECALL).groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.count("*").alias("n"), F.collect_set(F.when(kept, F.col("set_id"))).alias("_sets"))
+        .where("n > 1 OR size(_sets) = 0")
+    )
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = docs.join(broadcast_counted(ids.select("_id")), same_id, "left_anti")
+    shared = ids.where("size(_sets) > 0").select("_id", "_sets")
+    if shared.isEmpty():
+        return single
+
+    @F.pandas_udf("long")
+    def name(texts: pd.Series) -> pd.Series:
+        return pd.Series([set_name(shingle_set(text or "")) for text in texts], dtype="int64")
+
+    rows = docs.join(broadcast_counted(shared), same_id).withColumn("_set", name("text")).where(F.array_contains("_sets", F.col("_set")))
+    place = F.row_number().over(Window.partitionBy("_id", "_set").orderBy("text"))
+    return single.union(rows.withColumn("_place", place).where("_place = 1").select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

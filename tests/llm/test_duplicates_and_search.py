@@ -76,6 +76,16 @@ def test_large_groups_of_distinct_near_copies_stay_whole(spark):
     assert [found[i].class_id for i in range(1040, 1660)] == [*range(1040, 1640), *range(1620, 1640)]
 
 
+def test_repeated_rows_keep_one_whole_text(spark):
+    # Made-up words; three rows share the id 1, two of them their text as well.
+    draw = random.Random(12)
+    plain = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(4)]
+    rows = [(1, plain[0]), (1, plain[0]), (1, plain[1]), (2, plain[2]), (3, plain[2]), (3, plain[3]), (None, plain[3]), (4, plain[1])]
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = sorted((r.doc_id, r.text) for r in without_repeats(kept).collect())
+    assert left == sorted([(1, plain[0]), (1, plain[1]), (2, plain[2]), (3, plain[3])])
+
+
 @pytest.mark.parametrize("large", [500, 1])
 def test_removed_bytes_match_brute_force(docs, monkeypatch, large):
     monkeypatch.setattr(repeated_text, "LARGE_NAME", large)
