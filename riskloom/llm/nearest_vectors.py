@@ -7,9 +7,11 @@ remains; exact products are computed for the survivors alone.  Queries and
 candidates meet in a grid of blocks of bounded size, and the best of each
 block are merged per query.
 
-Vectors that are null or hold null or non-finite components take no part, nor
-do vectors with a component beyond 2**20, whose products could leave the range
-of exact arithmetic.  Only vectors of equal length are compared.  Rows that
+Vectors that are null or hold null or non-finite components take no part.
+Products of vectors with a component beyond 2**20 could leave the exact range
+of floating point, so these are computed with whole numbers of any size.  They
+rank by their exact value; a ``score`` beyond 64 bits is given as the nearest
+64-bit number.  Only vectors of equal length are compared.  Rows that
 repeat the query's id count as the query itself; other repeated rows all
 count.  An empty table gives no rows.
 """
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import read_table
@@ -64,6 +66,36 @@ def block_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     return found
 
 
+def exact_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
+    """The result of ``block_best`` for vectors of any size."""
+    large, asked_large = (np.abs(x).max(axis=1) > LARGEST for x in (vectors, queries))
+    found = block_best(queries[~asked_large], query_ids[~asked_large], vectors[~large], ids[~large], k)
+    if not large.any() and not asked_large.any():
+        return found
+    best: dict[int, list[tuple]] = {}
+    for query_id, vec_id, score in found:
+        best.setdefault(query_id, []).append((query_id, vec_id, score))
+    whole = np.frompyfunc(int, 1, 1)
+    few = whole(vectors[large])
+    every = whole(vectors) if asked_large.any() else few
+    out = []
+    for query, query_id, beyond in zip(queries, query_ids.tolist(), asked_large):
+        others, names = (every, ids) if beyond else (few, ids[large])
+        scores = others @ whole(query) if len(others) else []
+        rows = [] if beyond else best.get(query_id, [])
+        rows = rows + [(query_id, int(i), int(x)) for i, x in zip(names, scores) if i != query_id]
+        out += sorted(rows, key=lambda row: (-row[2], row[1]))[:k]
+    return out
+
+
+def sortable(number: int) -> bytes:
+    """Bytes that sort as the whole numbers they stand for."""
+    size = (abs(number).bit_length() + 7) // 8
+    if number < 0:
+        return (2**15 - size).to_bytes(2, "big") + (256**size + number).to_bytes(size, "big")
+    return (2**15 + size).to_bytes(2, "big") + number.to_bytes(size, "big")
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` for tables of ``vec_id`` and integer-valued ``vector``."""
     columns = -(-max(1, vectors.count()) // CANDIDATES_PER_BLOCK)
@@ -80,20 +112,27 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = []
         if len(left) and len(right):
             parts = [(np.array(x["vector"].tolist(), float), x["vec_id"].to_numpy()) for x in (left, right)]
-            found = block_best(*parts[0], *parts[1], k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+            found = exact_best(*parts[0], *parts[1], k)
+        rows = [(query, vec, min(max(score, -(2**63)), 2**63 - 1), sortable(score)) for query, vec, score in found]
+        kinds = {"query_id": "int64", "vec_id": "int64", "score": "int64", "exact": object}
+        return pd.DataFrame(rows, columns=list(kinds)).astype(kinds)
 
     blocks = ["width", "line", "column"]
-    found = asked.groupBy(*blocks).cogroup(offered.groupBy(*blocks)).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = asked.groupBy(*blocks).cogroup(offered.groupBy(*blocks)).applyInPandas(
+        search, "query_id long, vec_id long, score long, exact binary"
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("exact"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five most similar embeddings of every fiftieth one, by the product of scaled integer components."""
-    scaled = read_table(spark, root, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("vector")
-    )
-    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) <= LARGEST))
-    vectors = scaled.where(F.col("vector").isNotNull() & (F.size("vector") > 0) & F.coalesce(usable, F.lit(False)))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = read_table(spark, root, "embeddings").where((F.size("embedding") > 0) & F.coalesce(finite, F.lit(False)))
+    vectors = usable.select("vec_id", F.transform("embedding", lambda x: whole_part(x.cast("double") * SCALE)).alias("vector"))
     return top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def whole_part(x: Column) -> Column:
+    """The floor of a double, as a double; those from 2**53 on are whole already and may exceed 64 bits."""
+    return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from math import floor
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import repeated_text
 from riskloom.llm.components import components
 from riskloom.llm.fingerprints import with_next_document
-from riskloom.llm.nearest_vectors import top_products
+from riskloom.llm.nearest_vectors import nearest_embeddings, top_products
 from riskloom.llm.repeated_text import with_stretches, without_repeats, without_stretches
 from riskloom.llm.similar_documents import one_of_each_class, similar_documents
 
@@ -128,6 +129,25 @@ def test_top_products_match_brute_force(spark):
         assert [found[query, k + 1] for k in range(5)] == [(i, scores[i]) for i in order]
 
 
+def test_large_vectors_take_part_and_non_finite_ones_do_not(spark, scratch_dir):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(120, 6)).astype(np.float32)
+    vectors[[7, 50, 90]] *= np.float32(1e5)
+    vectors[[8, 100]] *= np.float32(1e30)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    for i, odd in ((20, float("nan")), (21, float("inf")), (22, None)):
+        rows[i] = (i, [odd, *rows[i][1][1:]])
+    rows[23] = (23, None)
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch_dir}/embeddings.parquet")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_embeddings(spark, scratch_dir).collect()}
+    whole = {i: [floor(x * 256) for x in v] for i, v in rows if i not in (20, 21, 22, 23)}
+    assert len(found) == 15
+    for query in (0, 50, 100):
+        scores = {i: sum(a * b for a, b in zip(v, whole[query])) for i, v in whole.items() if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        assert [found[query, k + 1] for k in range(5)] == [(i, min(scores[i], 2**63 - 1)) for i in best]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
