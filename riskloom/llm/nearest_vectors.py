@@ -101,7 +101,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     columns = -(-max(1, vectors.count()) // CANDIDATES_PER_BLOCK)
     lines = -(-max(1, queries.count()) // QUERIES_PER_BLOCK)
     place = {"width": F.size("vector"), "line": F.pmod(F.xxhash64("vec_id"), F.lit(lines)), "column": F.pmod(F.xxhash64("vec_id"), F.lit(columns))}
-    asked = queries.select("vec_id", "vector", *(place[c].alias(c) for c in ("width", "line"))).withColumn(
+    # Names of their own keep the two sides apart where both come from one table.
+    named = (F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    asked = queries.select(*named, *(place[c].alias(c) for c in ("width", "line"))).withColumn(
         "column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1)).cast("array<long>"))
     )
     offered = vectors.select("vec_id", "vector", *(place[c].alias(c) for c in ("width", "column"))).withColumn(
@@ -111,8 +113,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
-            parts = [(np.array(x["vector"].tolist(), float), x["vec_id"].to_numpy()) for x in (left, right)]
-            found = exact_best(*parts[0], *parts[1], k)
+            asked_for, offers = np.array(left["query"].tolist(), float), np.array(right["vector"].tolist(), float)
+            found = exact_best(asked_for, left["query_id"].to_numpy(), offers, right["vec_id"].to_numpy(), k)
         rows = [(query, vec, min(max(score, -(2**63)), 2**63 - 1), sortable(score)) for query, vec, score in found]
         kinds = {"query_id": "int64", "vec_id": "int64", "score": "int64", "exact": object}
         return pd.DataFrame(rows, columns=list(kinds)).astype(kinds)
