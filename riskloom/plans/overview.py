@@ -18,7 +18,7 @@ from riskloom.functions.scoring import severity_rank, status_of_rank
 from riskloom.plans import balances, customs, news, prices, shipping, trade
 from riskloom.session import configure_session, shared_folder
 from riskloom.sources.feeds import read_feed
-from riskloom.sources.snapshots import publish_snapshot, read_snapshot
+from riskloom.sources.snapshots import publish_snapshot
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 SNAPSHOT_FOLDER = "riskloom_snapshots"
@@ -52,47 +52,41 @@ def refresh_scores(
 ) -> DataFrame:
     """Compute and write all eight score snapshots; return their row counts.
 
-    Each snapshot is written as a new run that readers
-    (:func:`riskloom.sources.snapshots.read_snapshot`) take as the latest,
-    so running again for the same ``as_of`` replaces the snapshots, and a
-    run stopped part way and started again ends with exactly the rows of one
+    Each score is a table of its own name that is switched to the new rows
+    once they are written, so running again replaces it, and a run stopped
+    part way and started again ends with exactly the rows of one
     uninterrupted run; nothing is deleted.  Row counts are read back from
     the written files.  The report of dates that strict jobs cannot parse is
     written before the first score, and the risk overview after the last.
-    Every snapshot is also a table of its own name, so ``spark.table`` reads it.
     """
     configure_session(spark)
     as_of = _as_date(as_of)
     out = (out_root or snapshot_root(spark, as_of)).rstrip("/")
     publish_snapshot(strict_date_violations(spark, root), f"{out}/strict_date_violations")
-    counts = []
-    for name, df in score_jobs(spark, root, as_of).items():
-        path = publish_snapshot(df, f"{out}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
-    publish_snapshot(risk_overview(spark, root, as_of, snapshots=out), f"{out}/risk_overview")
+    written = {
+        name: spark.read.parquet(publish_snapshot(df, f"{out}/{name}"))
+        for name, df in score_jobs(spark, root, as_of).items()
+    }
+    counts = [(name, df.count()) for name, df in written.items()]
+    publish_snapshot(risk_overview(spark, root, as_of, scores=written), f"{out}/risk_overview")
     return spark.createDataFrame(counts, "score_name string, row_count long")
 
 
 def risk_overview(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, snapshots: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, scores: dict[str, DataFrame] | None = None
 ) -> DataFrame:
     """One row per commodity with the latest status of each score and the worst.
 
     Severity runs Red Node, Red, Yellow, Green.  Each score contributes its
     latest rows only (latest week, month, quarter or report); NULL statuses
     are ignored.  All scores are reduced to (name, source, severity) rows
-    and pivoted in one aggregation.  With ``snapshots`` (the folder written
-    by :func:`refresh_scores` for this ``as_of``) the scores are read from
-    the snapshots instead of being recomputed.
+    and pivoted in one aggregation.  ``scores`` are the tables of
+    :func:`score_jobs`, where they are written already; otherwise they are
+    computed.
     """
     configure_session(spark)
     as_of = _as_date(as_of)
-    if snapshots:
-        folder = snapshots.rstrip("/")
-        names = ("commodity_price_score", "news_score", "shipping_score", "imports_score", "export_score", "supply_score")
-        jobs = {name: read_snapshot(spark, f"{folder}/{name}") for name in names}
-    else:
-        jobs = score_jobs(spark, root, as_of)
+    jobs = scores or score_jobs(spark, root, as_of)
     export = jobs["export_score"]
     export = export.withColumn("__latest", F.max("quarter_num").over(Window.partitionBy("mapped_commodity_name")))
     parts = [

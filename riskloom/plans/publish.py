@@ -1,8 +1,7 @@
 """Publishing the curated tables as snapshots, and the day-by-day histories.
 
-Each table is written as a new run under its own folder; readers take the
-latest complete run, so a rerun replaces it and a restarted run converges on
-the same rows without deleting anything.  Tables
+Each is a catalog table that a rerun replaces once its new rows are written,
+so a restarted run converges on the same rows without deleting anything.  Tables
 whose job parses dates strictly fail before writing anything when a feed
 holds a bad date; run :func:`riskloom.plans.overview.strict_date_violations`
 first to see why.
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import balances, customs, news, prices, shipping, trade
 from riskloom.session import configure_session, shared_folder
-from riskloom.sources.snapshots import publish_snapshot, write_partitions
+from riskloom.sources.snapshots import publish_days, publish_snapshot
 
 DATASETS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_date_quarantine": prices.price_date_quarantine,
@@ -66,14 +65,13 @@ def publish_datasets(
 def publish_histories(
     spark: SparkSession, root: str, start, end, out_root: str | None = None
 ) -> dict[str, str]:
-    """Write the three score histories for [start, end], one partition per day.
+    """Write the three score histories for [start, end] into their tables.
 
-    Days already written outside the range are kept; days inside it get a
-    new run, which readers take over the earlier ones.
+    Days already written outside the range are kept; days inside it are replaced.
     """
     configure_session(spark)
     out = (out_root or f"{shared_folder(spark)}/riskloom_histories").rstrip("/")
     return {
-        name: write_partitions(job(spark, root, start, end), f"{out}/{name}", "as_of")
+        name: publish_days(job(spark, root, start, end), f"{out}/{name}", "as_of")
         for name, job in HISTORIES.items()
     }

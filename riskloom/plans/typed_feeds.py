@@ -50,7 +50,7 @@ def load_feed(raw: DataFrame, day: Column, path: str, name: str) -> DataFrame:
     written = spark.read.schema(dated.schema).parquet(run)
     columns = ", ".join(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in dated.schema)
     empty = ", ".join(f"NULL AS `{field.name}`" for field in dated.schema)
-    source = f"parquet.`{run}`" if written.inputFiles() else f"(SELECT {empty} WHERE false)"
+    source = f"parquet.`{run}`" if not written.isEmpty() else f"(SELECT {empty} WHERE false)"
     for view, kept in ((f"typed_{name}", "IS NOT NULL"), (f"undated_{name}", "IS NULL")):
         names = ", ".join(f"`{column}`" for column in dated.columns)
         spark.sql(f"CREATE OR REPLACE VIEW `{view}` ({names}) AS SELECT {columns} FROM {source} WHERE feed_month {kept}")

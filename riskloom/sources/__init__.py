@@ -1,15 +1,6 @@
-"""Feed readers and snapshot writers."""
+"""Feed readers and table writers."""
 
 from riskloom.sources.feeds import FEED_SCHEMAS, read_feed
-from riskloom.sources.snapshots import (
-    publish_view,
-    read_partitions,
-    read_snapshot,
-    write_partitions,
-    write_snapshot,
-)
+from riskloom.sources.snapshots import as_table, publish_days, publish_snapshot, publish_view, write_snapshot
 
-__all__ = [
-    "FEED_SCHEMAS", "read_feed", "write_snapshot", "read_snapshot", "write_partitions", "read_partitions",
-    "publish_view",
-]
+__all__ = ["FEED_SCHEMAS", "read_feed", "as_table", "publish_days", "publish_snapshot", "publish_view", "write_snapshot"]

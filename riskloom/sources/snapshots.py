@@ -1,14 +1,9 @@
-"""Snapshot sinks that replace without deleting.
+"""Tables in the catalog that every run replaces.
 
-Every write goes to a new run folder (``snapshot_run=<utc time>-<random>``)
-under the table's path, and readers take the latest *complete* run (one
-with Spark's ``_SUCCESS`` marker).  A rerun therefore replaces what readers
-see, a run stopped part way is simply never read, and no earlier file is
-removed -- cleaning old runs is left to the storage's retention policy.
-
-Histories keyed by day are appended as ``as_of=<day>/snapshot_run=<run>``;
-readers keep, for each day, its latest run, so recomputing a day replaces
-that day and nothing else.
+A run writes its rows to a new folder and then points the table at it, so a
+reader sees the old rows or the new ones, never a mixture, and a run that is
+stopped part way changes nothing.  No run removes another's files; that is
+left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -19,100 +14,58 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN_COLUMN = "snapshot_run"
-
+from riskloom.session import shared_folder
 
-def new_run_id() -> str:
-    """A run id that sorts by time: UTC timestamp plus a random suffix."""
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+TABLES_FOLDER = "riskloom_tables"
 
 
 def write_snapshot(df: DataFrame, path: str, *partition_cols: str) -> str:
-    """Write ``df`` as a new run of the snapshot at ``path``; return its folder."""
-    target = f"{path.rstrip('/')}/{RUN_COLUMN}={new_run_id()}"
+    """Write ``df`` to a new folder below ``path`` and return that folder."""
+    target = new_folder(path)
     df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(target)
     return target
 
 
-def publish_snapshot(df: DataFrame, path: str) -> str:
-    """Write a new run at ``path`` and switch the table named like its folder to it.
+def new_folder(path: str) -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{path.rstrip('/')}/{now}-{uuid.uuid4().hex[:8]}"
 
-    The table lies on one finished run only, so whoever reads the name sees
-    either the old snapshot or the new one.
-    """
-    target = write_snapshot(df, path)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    spark = df.sparkSession
+
+def point_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Let the table ``name`` show the Parquet files in ``folder``."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{target}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=target, source="parquet")
-    return target
-
+        spark.catalog.createTable(name, path=folder, source="parquet")
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
-
-def latest_run(spark: SparkSession, path: str) -> str | None:
-    """Folder of the latest complete run of the snapshot at ``path``, if any."""
-    fs, root = _filesystem(spark, path)
-    if not fs.exists(root):
-        return None
-    runs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{RUN_COLUMN}="):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                runs.append(name)
-    return f"{path.rstrip('/')}/{max(runs)}" if runs else None
+def publish_snapshot(df: DataFrame, path: str) -> str:
+    """Replace the table named like the last part of ``path`` by ``df``; return the folder written below ``path``."""
+    target = write_snapshot(df, path)
+    point_table(df.sparkSession, path.rstrip("/").rsplit("/", 1)[-1], target)
+    return target
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete run of the snapshot at ``path``."""
-    run = latest_run(spark, path)
-    if run is None:
-        raise FileNotFoundError(f"no complete snapshot under {path}")
-    return spark.read.parquet(run)
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the table ``name`` by ``df`` and return the rows as written."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(publish_snapshot(df, f"{shared_folder(spark)}/{TABLES_FOLDER}/{name}"))
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> str:
-    """Append ``df`` as a new run, partitioned by ``partition_col`` then run.
+def publish_days(df: DataFrame, path: str, day: str) -> str:
+    """Replace the days that ``df`` holds in the table named like the last part of ``path``; keep all others.
 
-    Rows are clustered by the partition column first so each task writes
-    few files.  Read it back with :func:`read_partitions`, or by the view
-    named like the folder, which holds each day's latest run.
+    The new rows are written first, then the table's other days are copied
+    beside them, and the table is pointed at both.
     """
-    (
-        df.withColumn(RUN_COLUMN, F.lit(new_run_id()))
-        .repartition(partition_col)
-        .write.mode("append")
-        .partitionBy(partition_col, RUN_COLUMN)
-        .parquet(path)
-    )
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    df.sparkSession.sql(
-        f"CREATE OR REPLACE VIEW `{name}` AS SELECT * EXCEPT ({RUN_COLUMN}, latest_run) FROM"
-        f" (SELECT *, max({RUN_COLUMN}) OVER (PARTITION BY `{partition_col}`) AS latest_run FROM parquet.`{path}`)"
-        f" WHERE {RUN_COLUMN} = latest_run"
-    )
-    return path
-
-
-def read_partitions(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
-    """Rows of the latest run of each ``partition_col`` value under ``path``.
-
-    The latest runs are picked from one row per partition value and run
-    (a small aggregate), then matched back by an equi-join.
-    """
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy(partition_col).agg(F.max(RUN_COLUMN).alias("__latest"))
-    kept = rows.join(latest, partition_col).where(F.col(RUN_COLUMN) == F.col("__latest"))
-    return kept.drop(RUN_COLUMN, "__latest")
+    spark, name = df.sparkSession, path.rstrip("/").rsplit("/", 1)[-1]
+    target = write_snapshot(df, path)
+    if spark.catalog.tableExists(name):
+        written = spark.read.schema(df.schema).parquet(target).select(day).distinct()
+        spark.table(name).join(F.broadcast(written), day, "left_anti").select(*df.columns).write.mode("append").parquet(target)
+    point_table(spark, name, target)
+    return target
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

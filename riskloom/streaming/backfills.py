@@ -1,10 +1,9 @@
-"""Daily score histories over a date range, written one partition per day.
+"""Daily score histories over a date range, replaced day by day.
 
 Each history is computed in one Spark job for the whole range (see
 :mod:`riskloom.operators.rolling`), not one job per day.  Writing with
-:func:`write_history` adds a run for the days present in the result, and
-:func:`read_history` keeps each day's latest run, so rerunning a day, or a
-range, replaces those days and never duplicates rows.
+:func:`riskloom.sources.snapshots.publish_days` replaces the days present in
+the result, so rerunning a day, or a range, never duplicates rows.
 """
 
 from __future__ import annotations
@@ -13,28 +12,15 @@ from pyspark.sql import DataFrame
 
 from riskloom.plans.news import digital_news_score_backfill, news_score_backfill
 from riskloom.plans.shipping import shipping_score_backfill
-from riskloom.sources.snapshots import read_partitions, write_partitions
 
 __all__ = [
     "news_score_backfill",
     "digital_news_score_backfill",
     "shipping_score_backfill",
-    "write_history",
-    "read_history",
     "status_changes",
 ]
 
 
-def write_history(history: DataFrame, path: str) -> str:
-    """Append a daily history run partitioned by ``as_of``."""
-    return write_partitions(history, path, "as_of")
-
-
-def read_history(spark, path: str) -> DataFrame:
-    """A written daily history: for each day, the rows of its latest run."""
-    return read_partitions(spark, path, "as_of")
-
-
 def status_changes(spark, root: str, start=None, end=None) -> DataFrame:
     """Days on which a commodity's news or shipping status changed.
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.session import configure_session
+from riskloom.sources.feeds import FEED_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +59,17 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="riskloom-out-")
+
+
+@pytest.fixture()
+def feeds(spark, scratch_dir):
+    """Writes feeds from partial rows; columns that a row leaves out are NULL."""
+
+    def write(**tables: list[dict]) -> str:
+        for name, rows in tables.items():
+            schema = FEED_SCHEMAS[name]
+            data = [tuple(row.get(field.name) for field in schema) for row in rows]
+            spark.createDataFrame(data, schema).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+        return scratch_dir
+
+    return write

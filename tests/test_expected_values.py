@@ -4,25 +4,8 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 from riskloom.plans import balances, customs, overview, prices, shipping, trade
-from riskloom.sources.feeds import FEED_SCHEMAS
-from riskloom.sources.snapshots import publish_snapshot, write_partitions
-
-
-@pytest.fixture()
-def feeds(spark, scratch_dir):
-    """Writes feeds from partial rows; columns that a row leaves out are NULL."""
-
-    def write(**tables: list[dict]) -> str:
-        for name, rows in tables.items():
-            schema = FEED_SCHEMAS[name]
-            data = [tuple(row.get(field.name) for field in schema) for row in rows]
-            spark.createDataFrame(data, schema).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
-        return scratch_dir
-
-    return write
+from riskloom.sources.snapshots import publish_days, publish_snapshot
 
 
 def freight_quotes(*levels: tuple[str, float]) -> list[dict]:
@@ -119,8 +102,8 @@ def test_published_names_show_the_latest_run(spark, scratch_dir):
         assert spark.table("published_twice").count() == size
     days = os.path.join(scratch_dir, "days_twice")
     both = spark.createDataFrame([("2025-01-01", 1), ("2025-01-02", 2)], "as_of string, n int")
-    write_partitions(both, days, "as_of")
-    write_partitions(both.where("n = 2").withColumn("n", both.n * 10), days, "as_of")
+    publish_days(both, days, "as_of")
+    publish_days(both.where("n = 2").withColumn("n", both.n * 10), days, "as_of")
     assert sorted(r.n for r in spark.table("days_twice").collect()) == [1, 20]
 
 

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import overview, prices, shipping
-from riskloom.sources.snapshots import read_snapshot
-from riskloom.streaming.backfills import read_history, write_history
+from riskloom.sources.snapshots import publish_days, publish_snapshot, write_snapshot
 
 
 def test_momentum_means_in_unit_range(spark, sf001):
@@ -43,10 +42,10 @@ def test_shipping_backfill_day_equals_single_day(spark, sf001):
 
 
 def test_history_rerun_replaces_days(spark, sf001, scratch_dir):
-    path = os.path.join(scratch_dir, "shipping_history")
-    write_history(shipping.shipping_score_backfill(spark, sf001, "2025-12-01", "2025-12-03"), path)
-    write_history(shipping.shipping_score_backfill(spark, sf001, "2025-12-03", "2025-12-04"), path)
-    written = read_history(spark, path)
+    path = os.path.join(scratch_dir, "shipping_days")
+    publish_days(shipping.shipping_score_backfill(spark, sf001, "2025-12-01", "2025-12-03"), path, "as_of")
+    publish_days(shipping.shipping_score_backfill(spark, sf001, "2025-12-03", "2025-12-04"), path, "as_of")
+    written = spark.table(os.path.basename(path))
     assert written.count() == 4 * len(shipping.FREIGHT_WEIGHTS)
     latest = shipping.shipping_score_backfill(spark, sf001, "2025-12-03", "2025-12-04")
     day = written.where(F.col("as_of") == F.lit("2025-12-03").cast("date")).select(*latest.columns)
@@ -60,17 +59,16 @@ def test_refresh_is_idempotent(spark, sf0001, scratch_dir):
     first = {r.score_name: r.row_count for r in overview.refresh_scores(spark, sf0001, "2025-12-31", out).collect()}
     second = {r.score_name: r.row_count for r in overview.refresh_scores(spark, sf0001, "2025-12-31", out).collect()}
     assert first == second and len(first) == 8
-    assert read_snapshot(spark, os.path.join(out, "shipping_score")).count() == first["shipping_score"]
+    assert spark.table("shipping_score").count() == first["shipping_score"]
     expected = prices.commodity_price_score(spark, sf0001).count()
     assert first["commodity_price_score"] == expected
 
 
 def test_refresh_defaults_to_shared_folder(spark, sf0001):
     counts = overview.refresh_scores(spark, sf0001, "2025-12-31").collect()
-    root = overview.snapshot_root(spark, "2025-12-31")
-    assert read_snapshot(spark, f"{root}/imports_score").count() == {r.score_name: r.row_count for r in counts}[
-        "imports_score"
-    ]
+    table = spark.table("imports_score")
+    assert table.count() == {r.score_name: r.row_count for r in counts}["imports_score"]
+    assert all(overview.SNAPSHOT_FOLDER in path for path in table.inputFiles())
 
 
 def test_overview_worst_is_worst(spark, sf0001):
@@ -124,7 +122,7 @@ def test_violations_match_sql(spark, sf001):
 def test_overview_from_snapshots_equals_recomputed(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "snap")
     overview.refresh_scores(spark, sf0001, "2025-12-31", out)
-    from_snap = overview.risk_overview(spark, sf0001, "2025-12-31", snapshots=out)
+    from_snap = overview.risk_overview(spark, sf0001, "2025-12-31", scores={name: spark.table(name) for name in overview.score_jobs(spark, sf0001, "2025-12-31")})
     direct = overview.risk_overview(spark, sf0001, "2025-12-31")
     assert sorted(map(tuple, from_snap.collect())) == sorted(map(tuple, direct.collect()))
 
@@ -137,7 +135,7 @@ def test_publish_datasets_and_histories(spark, sf0001, scratch_dir):
     again = publish.publish_datasets(spark, sf0001, scratch_dir, names)
     assert counts == again and set(counts) == set(names)
     paths = publish.publish_histories(spark, sf0001, "2025-12-01", "2025-12-05", scratch_dir)
-    assert read_history(spark, paths["shipping_score_history"]).count() == 5 * len(shipping.FREIGHT_WEIGHTS)
+    assert spark.table("shipping_score_history").count() == 5 * len(shipping.FREIGHT_WEIGHTS)
 
 
 def test_status_changes_brute_force(spark, sf001):
@@ -177,16 +175,13 @@ def test_shipping_history_table_matches_sql(spark, sf001):
 
 
 def test_stopped_run_is_never_read(spark, scratch_dir):
-    from riskloom.sources.snapshots import RUN_COLUMN, write_snapshot
-
-    path = os.path.join(scratch_dir, "table")
-    write_snapshot(spark.range(3), path)
-    # A run folder without the completion marker, as a stopped job leaves it.
-    spark.range(100).write.parquet(os.path.join(path, f"{RUN_COLUMN}=99999999T999999999999Z-stopped"))
-    os.remove(os.path.join(path, f"{RUN_COLUMN}=99999999T999999999999Z-stopped", "_SUCCESS"))
-    assert read_snapshot(spark, path).count() == 3
-    write_snapshot(spark.range(5), path)
-    assert read_snapshot(spark, path).count() == 5
+    path = os.path.join(scratch_dir, "stopped_table")
+    publish_snapshot(spark.range(3), path)
+    # A run that stops after writing its files and before the table shows them.
+    write_snapshot(spark.range(100), path)
+    assert spark.table("stopped_table").count() == 3
+    publish_snapshot(spark.range(5), path)
+    assert spark.table("stopped_table").count() == 5
 
 
 def test_publish_view_is_live(spark):
@@ -203,6 +198,6 @@ def test_command_line_preflight_and_refresh(spark, sf0001, scratch_dir, capsys):
     assert "strict_date_violations" in capsys.readouterr().out
     assert spark.table("strict_date_violations").where("table_name = 'price_history'").count() > 0
     main(["refresh", "--root", sf0001, "--out", os.path.join(scratch_dir, "cli")])
-    assert read_snapshot(spark, os.path.join(scratch_dir, "cli", "shipping_score")).count() == len(
+    assert spark.table("shipping_score").count() == len(
         shipping.FREIGHT_WEIGHTS
     )
