@@ -84,8 +84,3 @@ def strict_parse(c: Column | str, *layouts: str, label: str = "date") -> Column:
             )
         )
     )
-
-
-def day_of(ts: Column) -> Column:
-    """Midnight of the day of timestamp ``ts``."""
-    return F.date_trunc("day", ts)

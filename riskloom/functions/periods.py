@@ -19,9 +19,3 @@ def recent_and_prior(day: Column, as_of: dt.date, recent_days: int, prior_days:
     recent_start = F.date_sub(F.lit(as_of), recent_days)
     prior_start = F.date_sub(F.lit(as_of), prior_days)
     return day >= recent_start, (day >= prior_start) & (day < recent_start)
-
-
-def period_label(day: Column, as_of: dt.date, recent_days: int, prior_days: int) -> Column:
-    """``last``, ``prior`` or ``older`` for ``day``."""
-    recent, prior = recent_and_prior(day, as_of, recent_days, prior_days)
-    return F.when(recent, F.lit("last")).when(prior, F.lit("prior")).otherwise(F.lit("older"))

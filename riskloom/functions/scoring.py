@@ -23,11 +23,6 @@ def band(rules: Sequence[tuple[Column, str]], otherwise: str | None) -> Column:
     return chain.otherwise(F.lit(otherwise))
 
 
-def pct_change(cur: Column, prev: Column) -> Column:
-    """``(cur - prev) / prev * 100`` with no guard (callers add their policy)."""
-    return (cur - prev) / prev * F.lit(100.0)
-
-
 def clamp(c: Column, lo: float, hi: float) -> Column:
     """Limit ``c`` to ``[lo, hi]``; NULL stays NULL (unlike greatest/least)."""
     return F.when(c > hi, F.lit(float(hi))).when(c < lo, F.lit(float(lo))).otherwise(c)
