@@ -135,16 +135,12 @@ def imports_status(score: Column, baseline: Column) -> Column:
     )
 
 
-def imports_score(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly import quantity per commodity against its previous 12 months.
+def monthly_imports(spark: SparkSession, root: str) -> DataFrame:
+    """``commodity, year, month, quantity``: imports on the grid of monitored commodities and declared months.
 
-    Quantities are summed per commodity and month; the grid is every
-    monitored commodity times every month present in the declarations,
-    zero-filled.  The baseline is the mean of up to 12 earlier grid months;
-    the first month has none and is left out.  ``month_number`` 1 is the
-    latest month.
+    The grid is every monitored commodity times every month present in the
+    declarations, zero-filled.
     """
-    configure_session(spark)
     customs = read_feed(spark, root, "customs_lines")
     labelled = label_lines(
         spark, customs.select("year", "month", "category", "customsitem_8_digits", "quantity"),
@@ -154,12 +150,23 @@ def imports_score(spark: SparkSession, root: str) -> DataFrame:
     # unclassified rows kept as a NULL commodity so every month is present.
     per_month = labelled.groupBy("commodity", "year", "month").agg(F.sum("quantity").alias("total_quantity"))
     grid = fill_from_periods(per_month, ["year", "month"], "commodity", IMPORT_UNIVERSE, ["total_quantity"])
-    filled = grid.select(
+    return grid.select(
         "commodity",
         F.col("year").cast("long").alias("year"),
         F.col("month").cast("long").alias("month"),
         F.coalesce(F.col("total_quantity"), F.lit(0.0)).alias("quantity"),
     )
+
+
+def imports_score(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly import quantity per commodity against its previous 12 months.
+
+    The baseline is the mean of up to 12 earlier months of
+    :func:`monthly_imports`; the first month has none and is left out.
+    ``month_number`` 1 is the latest month.
+    """
+    configure_session(spark)
+    filled = monthly_imports(spark, root)
     baseline = trailing_mean(
         F.col("quantity"), ["commodity"], [F.col("year"), F.col("month")], BASELINE_MONTHS
     )

@@ -68,8 +68,8 @@ def archive_stories(archive: DataFrame) -> DataFrame:
     )
 
 
-def wire_stories(wire: DataFrame) -> DataFrame:
-    """Wire stories about commodities (freight codes and untitled rows left out)."""
+def wire_stories(wire: DataFrame, *kept: str) -> DataFrame:
+    """Wire stories about commodities (freight codes and untitled rows left out), with the columns ``kept`` as they are."""
     return wire.where(
         F.col("title").isNotNull() & ~F.col("id").isin(*FREIGHT_WIRE_IDS)
     ).select(
@@ -84,6 +84,7 @@ def wire_stories(wire: DataFrame) -> DataFrame:
         F.col("confidence").alias("tag_confidence"),
         news_display_name("id").alias("commodity"),
         F.col("date").alias("raw_date"),
+        *kept,
     )
 
 
@@ -127,9 +128,13 @@ def mining_story_flags(spark: SparkSession, root: str) -> DataFrame:
     return _flag(stories)
 
 
+def is_bad(tag: str) -> Column:
+    """1 for a story whose tag isn't exactly ``NEUTRAL``, else 0."""
+    return F.when(F.col(tag) == "NEUTRAL", F.lit(0)).otherwise(F.lit(1)).cast("long")
+
+
 def _flag(stories: DataFrame) -> DataFrame:
-    bad = F.when(F.col("tag") == "NEUTRAL", F.lit(0)).otherwise(F.lit(1)).cast("long")
-    return stories.where(F.col("date").isNotNull()).select("commodity", "date", bad.alias("is_bad"))
+    return stories.where(F.col("date").isNotNull()).select("commodity", "date", is_bad("tag").alias("is_bad"))
 
 
 def pressure_scores(counts: DataFrame, max_col: str = "max_news_count") -> DataFrame:

@@ -12,7 +12,7 @@ import duckdb
 FEEDS = (
     "price_history", "news_archive", "news_tagged", "mining_news", "freight_indices",
     "tanker_rates", "customs_lines", "trade_flows", "trade_availability", "crop_balances",
-    "oil_balances", "commodity_crosswalk",
+    "oil_balances", "commodity_crosswalk", "event_records",
 )
 
 

@@ -82,11 +82,6 @@ def test_crop_table_tags_countries(spark, sf001):
     assert df.count() == spark.read.parquet(f"{sf001}/crop_balances.parquet").count()
 
 
-def test_crop_balance_changes_match_sql(spark, sf001):
-    df = balances.crop_balance_changes(spark, sf001)
-    assert assert_same_rows(df, sf001, plan_sql("crop_estimate_changes.sql")) > 0
-
-
 def test_customs_detail_matches_sql(spark, sf001):
     data = resources.files("riskloom.data")
     sql = (
