@@ -15,6 +15,9 @@ hash among the half-length substrings of each string.
 3. What remains are runs that share a name but differ somewhere.  The suffixes
    in them are sorted within their name, and adjacent ones are compared over
    their first ``length`` bytes.
+4. A name that very many different runs share would be too much for one task.
+   Its strings are named one by one, by the hash of all their bytes, and those
+   whose name occurs again are repeated.
 
 Null texts count as empty, and texts shorter than ``length`` lose nothing.
 Repeated rows are repeated text and lose all that is long enough.
@@ -31,12 +34,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import broadcast_counted, cut_lineage, read_table
+from riskloom.llm.frames import broadcast_measured, cut_lineage, read_table
 from riskloom.llm.text_hashes import SubstringHashes, mixed
 
 LENGTH = 200
 LARGE_NAME = 500
-PART_WIDTH = 16
 ROWS_PER_TASK_GROUP = 4_000
 DOCS_PER_MERGE_GROUP = 500
 RUN = "row_id long, first long, last long, name long, whole long, twin boolean"
@@ -106,51 +108,47 @@ def run_batch(parts: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def doubtful_text(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
-    """The text of runs, to be sorted with the others of their name.
-
-    Where a name has over ``LARGE_NAME`` different runs, its strings are named
-    anew by the part that strings at nearly the same distance from the sampled
-    position have in common.  That splits the name and keeps equal strings
-    together.
-    """
-    wanted = doubtful.groupBy("row_id").agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"),
-        F.collect_list("name").alias("names"), F.collect_list("large").alias("large"),
+def texts_with(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``row_id, text, firsts, lasts, names`` of the rows of ``docs`` that hold any of ``runs``."""
+    wanted = cut_lineage(
+        runs.groupBy("row_id").agg(*(F.collect_list(c).alias(f"{c}s") for c in ("first", "last", "name")))
     )
+    return docs.select("row_id", "text").join(broadcast_measured(wanted, 24 * F.size("firsts") + 50), "row_id")
+
+
+def run_texts(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The text of runs, to be sorted with the others of their name."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for row_id, text, *runs in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
-                raw = text_bytes(text)
-                hashes = SubstringHashes(raw) if any(runs[3]) else None
-                for first, last, name, large in zip(*runs):
-                    parts = renamed(hashes, first, last, name, length) if large else [(first, last, name)]
-                    rows.extend((row_id, f, n, raw[f : l + length]) for f, l, n in parts)
+            for row_id, text, *found in zip(*batch.columns):
+                raw, row_id = text_bytes(text), row_id.as_py()
+                rows.extend((row_id, f, name, raw[f : l + length]) for f, l, name in zip(*(c.as_py() for c in found)))
                 if len(rows) > 50_000:
                     yield text_batch(rows)
                     rows = []
             if rows:
                 yield text_batch(rows)
 
-    texts = docs.select("row_id", "text").join(broadcast_counted(wanted), "row_id")
-    return texts.mapInArrow(read, "row_id long, first long, name long, piece binary")
+    return texts_with(docs, runs).mapInArrow(read, "row_id long, first long, name long, piece binary")
 
 
-def renamed(hashes: SubstringHashes, first: int, last: int, name: int, length: int) -> list[tuple[int, int, int]]:
-    """A run in parts of strings at similar distances from their sampled position, named by their common text."""
-    half = length // 2
-    starts = np.arange(first, last + length - half + 1)
-    sampled = starts[hashes.between(starts, starts + half).view(np.int64) == name]
-    places = np.arange(first, last + 1)
-    own = sampled[np.searchsorted(sampled, places)]
-    step = (own - places) // PART_WIDTH
-    fresh = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (step[1:] != step[:-1])]))
-    begins = own[fresh] - step[fresh] * PART_WIDTH
-    names = hashes.between(begins, begins + length - PART_WIDTH + 1) ^ mixed(step[fresh].astype(np.uint64))
-    lasts = np.concatenate([places[fresh[1:]] - 1, [last]])
-    return list(zip(places[fresh].tolist(), lasts.tolist(), names.view(np.int64).tolist()))
+def repeated_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``row_id, start, end`` of the strings of ``runs`` that occur again in them."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row_id, text, firsts, lasts, _ in zip(*batch.columns):
+                hashes = SubstringHashes(text_bytes(text))
+                starts = np.concatenate([np.arange(f, l + 1) for f, l in zip(firsts.as_py(), lasts.as_py())])
+                names = hashes.between(starts, starts + length).view(np.int64)
+                columns = [pa.array(c) for c in (np.full(len(starts), row_id.as_py()), starts, names)]
+                yield pa.RecordBatch.from_arrays(columns, ["row_id", "start", "name"])
+
+    strings = cut_lineage(texts_with(docs, runs).mapInArrow(name, "row_id long, start long, name long"))
+    again = strings.groupBy("name").count().where("count > 1").select("name")
+    return strings.join(again, "name").select("row_id", "start", (F.col("start") + length).alias("end"))
 
 
 def text_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -219,8 +217,10 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .select("name", (F.col("kinds") > LARGE_NAME).alias("large"))
     )
     doubtful = cut_lineage(wholes.join(mixed_names, "name").select("name", "large", "run.*"))
-    parts = doubtful.agg(F.sum(F.when(F.col("large"), length // PART_WIDTH).otherwise(1))).first()[0] or 0
-    sorted_out = repeated_suffixes(doubtful_text(docs, doubtful, length), parts, length)
+    few, many = doubtful.where("not large"), doubtful.where("large")
+    sorted_out = repeated_suffixes(run_texts(docs, few, length), few.count(), length)
+    if not many.isEmpty():
+        sorted_out = sorted_out.union(repeated_strings(docs, many, length))
     equal = shared.join(wholes.where("n > 1").select("name", "whole"), ["name", "whole"])
     found = equal.select("row_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")).union(sorted_out)
 
@@ -255,14 +255,15 @@ def without_stretches(raw: bytes, packed: bytes | None) -> tuple[bytes, int]:
 def with_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``stretches``, null where nothing repeats."""
     found = cut_lineage(repeated_stretches(docs, length))
-    return docs.join(broadcast_counted(found), "row_id", "left")
+    return docs.join(broadcast_measured(found, F.octet_length("stretches") + 50), "row_id", "left")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) with repeated text taken out of ``text``.
 
     All rows stay.  A character that a stretch cuts in two is removed whole.
-    Rows that share a ``doc_id`` are treated as one place for their text.
+    Rows are told apart by ``doc_id`` and text, so texts that share an id, or
+    have none, lose only what is repeated.
     """
 
     @F.pandas_udf("string")
@@ -271,9 +272,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             [t if p is None else without_stretches(t.encode("utf-8", "replace"), p)[0].decode("utf-8", "ignore") for t, p in zip(texts, packed)]
         )
 
-    found = cut_lineage(repeated_stretches(docs.select(F.col("doc_id").alias("row_id"), "text"), length))
-    found = broadcast_counted(found.select(F.col("row_id").alias("_row_id"), F.col("stretches").alias("_stretches")))
-    return docs.join(found, F.col("doc_id") == F.col("_row_id"), "left").withColumn("text", cut("text", "_stretches")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    whole = with_stretches(rows, length).withColumn("text", cut("text", "stretches"))
+    return whole.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:

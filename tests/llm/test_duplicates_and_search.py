@@ -111,6 +111,17 @@ def test_repeats_are_cut_and_rows_kept(docs):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_what_repeats(spark):
+    # Made-up words; two texts under one id and two without an id, of which one holds a passage of the first.
+    draw = random.Random(13)
+    a, b, c, passage = (" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n)) for n in (90, 90, 90, 40))
+    rows = [(1, f"{a} {passage}", "x"), (1, b, "y"), (None, f"{passage} {c}", "z"), (None, b[::-1], None)]
+    cut = without_repeats(spark.createDataFrame(rows, "doc_id long, text string, stretches string")).collect()
+    kept = {r.stretches: r.text for r in cut}
+    assert kept["y"] == b and kept[None] == b[::-1]
+    assert kept["x"].strip() == a and kept["z"].strip() == c
+
+
 def test_each_document_meets_the_next(spark):
     ids = [3, 4, 255, 256, 257, 5000, 10**7, 10**12]
     rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
