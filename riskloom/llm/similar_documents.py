@@ -37,7 +37,10 @@ SPLIT_TOKENS = 2.5
 SKETCH_BITS = 16
 SKETCH_SEEDS = np.random.default_rng(2026).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64)
 DRAWS_AT_ONCE = 1 << 20
-BLOCK = 256
+# Two blocks of this many sets are compared at once, which takes some 200 MB.
+BLOCK = 2_048
+TOKENS_AT_ONCE = 1_024
+ROWS_AT_ONCE = 256
 ROWS_PER_TASK_GROUP = 2_000
 
 
@@ -179,6 +182,8 @@ def with_sizes(members: DataFrame) -> DataFrame:
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections, by products of bounded slices of the incidence matrix."""
     tokens = np.concatenate(sets)
+    if not len(tokens):
+        return np.zeros((len(sets), len(sets)), np.float32)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(tokens, kind="stable")
     tokens, owner = tokens[order], owner[order]
@@ -186,8 +191,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     shared = np.bincount(number)[number] > 1
     owner, number = owner[shared], np.unique(number[shared], return_inverse=True)[1]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(number[-1]) + 1 if len(number) else 0, 4096):
-        start, end = np.searchsorted(number, [low, low + 4096])
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, TOKENS_AT_ONCE):
+        start, end = np.searchsorted(number, [low, low + TOKENS_AT_ONCE])
         incidence = np.zeros((len(sets), int(number[end - 1]) - low + 1), np.float32)
         incidence[owner[start:end], number[start:end] - low] = 1
         out += incidence @ incidence.T
@@ -199,29 +204,28 @@ def compare_bucket(frame: pd.DataFrame, key: int, similarity: float) -> tuple[np
     sets = [np.frombuffer(t, "<u4") for t in frame["tokens"]]
     sizes = np.array([len(s) for s in sets], np.float32)
     common = overlaps(sets)
-    linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
     parts = frame["part"].to_numpy()
-    if frame["across"].iloc[0]:
-        linked &= parts[:, None] != parts[None, :]
+    linked = np.empty(common.shape, bool)
+    steps = [slice(low, low + ROWS_AT_ONCE) for low in range(0, len(sets), ROWS_AT_ONCE)]
+    for rows in steps:
+        linked[rows] = common[rows] >= similarity * (sizes[rows, None] + sizes - common[rows]) - 1e-3
+        if frame["across"].iloc[0]:
+            linked[rows] &= parts[rows, None] != parts
+    del common
     np.fill_diagonal(linked, False)
-    labels, ids = np.arange(len(sets)), frame["set_id"].to_numpy()
-    if linked.any():
-        rank = np.argsort(np.argsort(ids))
-        labels = rank.copy()
-        while True:
-            least = np.minimum(labels, np.where(linked, labels[None, :], len(sets)).min(axis=1))
-            if (least == labels).all():
-                break
-            labels = least
-        roots = np.sort(ids)[labels]
-        earlier = [np.array(own)[np.array(own) < key] for own in frame["keys"]]
-        names, where = np.unique(np.concatenate(earlier), return_inverse=True)
-        if len(names):
-            held = np.zeros((len(sets), len(names)), np.float32)
-            held[np.repeat(np.arange(len(sets)), [len(e) for e in earlier]), where] = 1
-            linked &= held @ held.T == 0
-        return linked @ frame["copies"].to_numpy(), roots
-    return np.zeros(len(sets), np.int64), ids
+    ids = frame["set_id"].to_numpy()
+    if not linked.any():
+        return np.zeros(len(sets), np.int64), ids
+    labels = np.argsort(np.argsort(ids))
+    while True:
+        near = [np.where(linked[rows], labels, len(sets)).min(axis=1) for rows in steps]
+        least = np.minimum(labels, np.concatenate(near))
+        if (least == labels).all():
+            break
+        labels = least
+    earlier = [np.array(own, np.int64)[np.array(own) < key] for own in frame["keys"]]
+    linked &= overlaps(earlier) == 0
+    return linked @ frame["copies"].to_numpy(), np.sort(ids)[labels]
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:

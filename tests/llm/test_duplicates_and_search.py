@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import repeated_text
+from riskloom.llm import similar_documents as similar_documents_module
 from riskloom.llm.components import components
 from riskloom.llm.fingerprints import with_next_document
 from riskloom.llm.nearest_vectors import nearest_embeddings, top_products
@@ -52,7 +53,9 @@ def test_links_and_classes_match_brute_force(docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
-def test_large_groups_of_distinct_near_copies_stay_whole(spark):
+@pytest.mark.parametrize("block", [2_048, 100])
+def test_large_groups_of_distinct_near_copies_stay_whole(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_documents_module, "BLOCK", block)
     # Made-up words: groups of edited copies, and texts that share a long passage but are no near copies.
     draw = random.Random(11)
     words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(5000)]
