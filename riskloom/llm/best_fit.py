@@ -81,6 +81,7 @@ def packed_matrix(
     ``doc_ids`` and ``doc_starts`` say which document each segment is from and
     where it begins there, so every document can be put together again.  Null
     texts count as empty and give their end token; an empty table gives no rows.
+    Rows without a ``doc_id``, and rows that repeat one, are packed like any others.
     """
 
     def pack(frame: pd.DataFrame, group: int) -> pd.DataFrame:
@@ -98,7 +99,7 @@ def packed_matrix(
             rows.append(((group << 32) + n, line, position, ends.astype(np.int32), doc_id[members], start[members]))
         return pd.DataFrame(rows, columns=COLUMNS)
 
-    return in_random_groups(token_pieces(docs, tokenizer, end_id, length), docs.count(), pack, ", ".join(map(" ".join, zip(COLUMNS, KINDS))))
+    return in_random_groups(docs, token_pieces(docs, tokenizer, end_id, length), pack, ", ".join(map(" ".join, zip(COLUMNS, KINDS))))
 
 
 def document_matrix(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

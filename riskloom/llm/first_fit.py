@@ -101,7 +101,7 @@ def pack_documents(
     """One row per placed piece of ``docs`` (``doc_id``, ``text``), with its ids as unsigned 32-bit integers.
 
     Null texts count as empty and give their end token; an empty table gives
-    no rows.  Rows that repeat a ``doc_id`` are packed like any others.
+    no rows.  Rows that repeat a ``doc_id``, or have none, are packed like any others.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
@@ -118,7 +118,7 @@ def pack_documents(
             }
         )
 
-    return in_random_groups(token_pieces(docs, tokenizer, end_id, length), docs.count(), pack, PACKED)
+    return in_random_groups(docs, token_pieces(docs, tokenizer, end_id, length), pack, PACKED)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

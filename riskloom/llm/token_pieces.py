@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,10 @@ from riskloom.llm.word_bpe import PLAIN_CHUNK, ChunkCache, WordSplitter, chunks
 
 CACHED_CHUNKS = 500_000
 CACHED_WORDS = 200_000
-DOCS_PER_GROUP = 8_000
+TEXT_PER_GROUP = 24_000_000
+ARROW_KINDS = {
+    "long": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()),
+}
 
 
 class TokenIds:
@@ -106,18 +110,24 @@ def piece_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def in_random_groups(
-    pieces: DataFrame, n_docs: int, pack: Callable[[pd.DataFrame, int], pd.DataFrame], schema: str
+    docs: DataFrame, pieces: DataFrame, pack: Callable[[pd.DataFrame, int], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """``pack(pieces, group)`` applied to randomised groups of about ``DOCS_PER_GROUP`` documents.
+    """``pack(pieces, group)`` applied to randomised groups of about ``TEXT_PER_GROUP`` bytes of ``docs``.
 
-    The group of a piece depends on its document and place alone, so a lost
-    task packs the same pieces again, and no source or key can fill a group.
+    Pieces have a bounded length and their group depends on their content and
+    place alone.  So a lost task packs the same pieces again, and no source,
+    key or long text can fill a group.  ``doc_id`` is passed as Python objects,
+    None included.
     """
-    groups = max(1, round(n_docs / DOCS_PER_GROUP))
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    groups = max(1, round(total / TEXT_PER_GROUP))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
+    kinds = pa.schema([(name, ARROW_KINDS[kind]) for name, kind in (column.split() for column in schema.split(", "))])
 
     def apply(key: tuple, table: pa.Table) -> pa.Table:
-        frame = table.to_pandas().sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
-        return pa.Table.from_pandas(pack(frame, int(key[0])), preserve_index=False)
+        table = table.sort_by([(column, "ascending") for column in ("doc_id", "start", "ids")])
+        frame = table.drop(["doc_id"]).to_pandas()
+        frame["doc_id"] = np.array(table["doc_id"].to_pylist(), object)
+        return pa.Table.from_pandas(pack(frame, int(key[0])), schema=kinds, preserve_index=False)
 
     return grouped.groupBy("group").applyInArrow(apply, schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from riskloom.llm import token_pieces
 from riskloom.llm.best_fit import best_fit_decreasing, packed_matrix
 from riskloom.llm.first_fit import first_fit_decreasing, pack_documents, place_pieces, power_lengths
 from riskloom.llm.token_counts import TokenCounter, count_tokens
@@ -67,6 +68,18 @@ def test_matrix_rows_unpack_to_the_documents(docs, path, ids):
         assert [x for key in sorted(parts) if key[0] == doc_id for x in parts[key]] == [*own, 2]
 
 
+def test_rows_without_an_id_are_packed(spark, path, monkeypatch):
+    monkeypatch.setattr(token_pieces, "TEXT_PER_GROUP", 40)
+    for ids in ([None, None], [None, 1, None, 1]):
+        rows = spark.createDataFrame([(i, f"some text {n}") for n, i in enumerate(ids)], "doc_id long, text string")
+        key = lambda i: (i is None, i or 0)
+        assert sorted((r.doc_id for r in pack_documents(rows, path, length=64, slack=64).collect()), key=key) == sorted(ids, key=key)
+        packed = [i for r in packed_matrix(rows, path, length=64).collect() for i in r.doc_ids]
+        assert sorted(packed, key=key) == sorted(ids, key=key)
+    empty = rows.limit(0)
+    assert packed_matrix(empty, path).count() == pack_documents(empty, path).count() == 0
+
+
 def test_fits_match_plain_searches():
     sizes = np.random.default_rng(1).integers(1, 101, 300)
     bins, best = first_fit_decreasing(sizes, 100), best_fit_decreasing(sizes, 100)
