@@ -87,22 +87,27 @@ def alert_episodes(spark: SparkSession, root: str, start: dt.date = dt.date(2025
     )
 
 
+def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """``location, location_country_name, day, conflict, kind`` of the dated news events; rows equal in all columns are one event."""
+    events = spark.read.parquet(feed_path(root, "event_records"))
+    day = F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), first_of("date", "yyyy-M-d"))
+    once = events.select(
+        "location", "location_country_name", day.alias("day"), (F.lower("category") == "conflict").alias("conflict"),
+        F.col("action_cameo_code_level_0_name").alias("kind"), F.sha2(F.to_json(F.struct(*events.columns)), 256).alias("event"),
+    )
+    return once.where(F.col("day").isNotNull()).distinct().drop("event")
+
+
 def event_episodes(spark: SparkSession, root: str, quiet_days: int = QUIET_DAYS) -> DataFrame:
     """Chains of news events at one place, each at most ``quiet_days`` after the one before.
 
-    Rows equal in all columns are one event.  A place is a pair of location
-    and country name, NULL included.  Events are counted per day before the
-    days are joined, so a place with many events is as quick as any other.
+    A place is a pair of location and country name, NULL included.  Events are
+    counted per day before the days are joined, so a place with many events is
+    as quick as any other.
     """
     configure_session(spark)
-    events = spark.read.parquet(feed_path(root, "event_records"))
-    day = F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), first_of("date", "yyyy-M-d"))
     place = ["location", "location_country_name"]
-    once = events.select(
-        *place, day.alias("day"), (F.lower("category") == "conflict").alias("conflict"),
-        F.col("action_cameo_code_level_0_name").alias("kind"), F.sha2(F.to_json(F.struct(*events.columns)), 256).alias("event"),
-    ).where(F.col("day").isNotNull()).distinct()
-    days = once.groupBy(*place, "day").agg(
+    days = distinct_events(spark, root).groupBy(*place, "day").agg(
         F.count("*").alias("events"), F.count_if("conflict").alias("conflicts"), F.collect_set("kind").alias("kinds")
     )
     # A session ends when its gap has passed, so half a day more keeps days exactly quiet_days apart together.
