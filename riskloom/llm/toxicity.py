@@ -1,209 +1,197 @@
 """Toxicity by the votes of the most similar labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over the terms
-that set toxic examples apart: the first letters of words, so that inflected
-forms meet.  Labelled examples, a bounded sample, form an
-inverted index with the largest weight of every term in every block of
-examples; blocks whose bound cannot reach the nearest ones found so far are
-never opened.  Neighbours vote in proportion to their similarity, against a
-prior that stands for the examples without any such term.
-
-Document frequencies come from all documents.  Null and empty texts have no
-terms and get the prior.  Without labelled toxic examples every score is 0.
+Texts are compared by the exact cosine of their TF-IDF vectors over all their
+whole words, letter case aside.  A word's weight is also multiplied by the
+squared log odds between toxic and clean examples, so that texts meet through
+words that tell the two apart rather than through their topic.
+
+Labelled examples, a bounded sample, form an inverted index with the largest
+weight of every word in every block of examples; blocks whose bound cannot
+reach the nearest ones found so far are never opened.  Neighbours vote in
+proportion to their similarity, beside a small weight for the share of toxic
+examples.
+
+Document frequencies come from all documents.  Null and empty texts, and those
+without any word of an example, get the share of toxic examples; so do all
+texts when the labels are of one kind.  Without labels every score is 0.
+Repeated rows are scored alike, a null id stays null, and an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import cut_lineage, read_table
+from riskloom.llm.frames import read_table
 from riskloom.llm.labels import held_out, labelled_sample
-from riskloom.llm.word_bpe import chunks
+from riskloom.llm.text_hashes import SubstringHashes
 
 SAMPLE_SIZE = 12_000
-MAX_TERMS = 4_000
 NEIGHBOURS = 15
 BLOCK = 32
-PRIOR_WEIGHT = 1.0
-STEMS = (4, 5, 6)
+PRIOR_WEIGHT = 0.3
+# Examples of each kind that a word is assumed to have had beforehand, at the average share.
+SMOOTHING = 4.0
+# Words are made of ASCII letters and digits and of all characters beyond ASCII.
+BETWEEN_WORDS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def stems(text: str) -> set[str]:
-    """First letters, at each length in ``STEMS``, of the words in a text."""
-    return {word[:n] for word in set(chunks(text.lower())) for n in STEMS if len(word) >= n}
+def word_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct words of a text, and how often each occurs."""
+    hashes = SubstringHashes((text or "").lower().encode("utf-8", "replace"))
+    apart = np.ones(len(hashes.bytes) + 2, bool)
+    apart[1:-1] = BETWEEN_WORDS[hashes.bytes]
+    edges = np.flatnonzero(apart[1:] != apart[:-1])
+    return np.unique(hashes.between(edges[::2], edges[1::2]), return_counts=True)
 
 
-def telling_stems(sample: DataFrame) -> list[str]:
-    """At most ``MAX_TERMS`` stems that toxic examples hold more often than chance explains.
-
-    The log-likelihood ratio of a stem must exceed twice the logarithm of the
-    number of stems tried, which keeps stems of the wrong kind from passing by
-    their sheer number.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, every = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = stems(text.as_py())
-                every.update(found)
-                if label == 1:
-                    toxic.update(found)
-        columns = [pa.array(list(every)), pa.array([toxic[t] for t in every]), pa.array(list(every.values()))]
-        kinds = (pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([c.cast(k) for c, k in zip(columns, kinds)], ["stem", "toxic", "held"])
-
-    sizes = sample.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    share = (sizes["toxic"] or 0) / max(1, sizes["n"])
-    if not 0 < share < 1:
-        return []
-    counted = cut_lineage(
-        sample.select("text", "label").mapInArrow(count, "stem string, toxic long, held long")
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("held").alias("held"))
-    )
-    clean = F.col("held") - F.col("toxic")
-    ratio = 2 * (
-        F.col("toxic") * F.log(F.col("toxic") / (F.col("held") * share))
-        + F.when(clean > 0, clean * F.log(clean / (F.col("held") * (1 - share)))).otherwise(0.0)
-    )
-    chosen = (
-        counted.where((F.col("toxic") > F.col("held") * max(0.5, share)))
-        .where(ratio > 2 * np.log(max(2, counted.count())))
-        .orderBy(F.desc("toxic"), "stem").limit(MAX_TERMS)
-    )
-    return sorted(row["stem"] for row in chosen.select("stem").collect())
-
-
-class StemReader:
-    """Finds known stems at the starts of words, all in one pass over a text."""
-
-    def __init__(self, terms: list[str]):
-        self.finder = ahocorasick.Automaton()
-        for number, term in enumerate(terms):
-            self.finder.add_word(" " + term, number)
-        if terms:
-            self.finder.make_automaton()
-        self.known = bool(terms)
-
-    def counts(self, text: str) -> Counter:
-        if not self.known:
-            return Counter()
-        return Counter(number for _, number in self.finder.iter(" " + text.lower().replace("\n", " ")))
+def known_counts(text: str | None, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted array ``words`` of a text's words, and their counts; other words are left out."""
+    found, counts = word_counts(text)
+    places = np.searchsorted(words, found)
+    known = places < len(words)
+    known[known] = words[places[known]] == found[known]
+    return places[known], counts[known]
 
 
-def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[int, np.ndarray]:
-    """Number of documents, and of those that hold each term."""
+def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of documents, and of those that hold each word."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, held = StemReader(terms), np.zeros(len(terms) + 1, np.int64)
+        held = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             held[-1] += batch.num_rows
             for text in batch.column(0):
-                held[list(reader.counts(text.as_py() or ""))] += 1
+                held[known_counts(text.as_py(), shared.value)[0]] += 1
         used = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["word", "n"])
 
-    sums = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    held = np.zeros(len(terms) + 1, np.int64)
-    for row in sums.collect():
-        held[row["term"]] = row["n"]
+    sums = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(words) + 1, np.int64)
+    held[sums["word"].to_numpy()] = sums["n"].to_numpy()
     return int(held[-1]), held[:-1]
 
 
+def log_odds(words: np.ndarray, toxic: np.ndarray, size: int, labels: np.ndarray) -> np.ndarray:
+    """How much likelier toxic examples are to hold each of ``size`` words than clean ones.
+
+    ``words`` and ``toxic`` name the word and the label of every pair of an
+    example and a word in it.  All values are 0 if the labels are of one kind.
+    """
+    bad = int(labels.sum())
+    good = len(labels) - bad
+    if not bad or not good:
+        return np.zeros(size)
+    share = bad / len(labels)
+    in_bad = np.bincount(words, toxic, minlength=size)
+    in_good = np.bincount(words, minlength=size) - in_bad
+    return np.log((in_bad + SMOOTHING * share) / (bad + SMOOTHING)) - np.log(
+        (in_good + SMOOTHING * (1 - share)) / (good + SMOOTHING)
+    )
+
+
 class ExampleIndex:
-    """Inverted index of unit vectors with the largest weight of each term in each block."""
-
-    def __init__(self, vectors: list[tuple[int, int, Counter]], idf: np.ndarray):
-        """``vectors``: document id, label and term counts of every example."""
-        self.idf = idf
-        filled = [v for v in vectors if v[2]]
-        bare = [label for _, label, counts in vectors if not counts]
-        self.prior = sum(bare) / (len(bare) + 1)
-        filled.sort(key=lambda v: (max(v[2], key=lambda t: (idf[t] * v[2][t], t)), v[0]))
-        self.ids = np.array([v[0] for v in filled], np.int64)
-        self.labels = np.array([v[1] for v in filled], float)
-        blocks = -(-len(filled) // BLOCK)
-        self.most: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
-        for place, (_, _, counts) in enumerate(filled):
-            for term, weight in self.unit(counts).items():
-                self.most[term][place // BLOCK] = max(self.most[term][place // BLOCK], weight)
-                postings[place // BLOCK, term].append((place % BLOCK, weight))
-        self.postings = {k: (np.array([p for p, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-        self.most = dict(self.most)
-
-    def unit(self, counts: Counter) -> dict[int, float]:
-        weights = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
-
-    def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """``(cosine, place)`` of the ``k`` most similar examples, smaller ids first among equals."""
-        query = {t: w for t, w in self.unit(counts).items() if t in self.most}
-        if not query:
-            return []
-        bounds = sum(w * self.most[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
+    """Unit vectors of the examples, with the largest weight of each word in each block of them."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, idf: np.ndarray):
+        """``sizes`` holds each example's number of distinct words; ``words`` and ``counts`` list these in turn."""
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        self.prior = float(labels.mean()) if len(labels) else 0.0
+        self.weight = idf * log_odds(words, labels[owner], len(idf), labels) ** 2
+        weights = (1 + np.log(counts)) * self.weight[words]
+        norm = np.sqrt(np.bincount(owner, weights**2, minlength=len(ids)))
+        used = weights > 0
+        owner, words, weights = owner[used], words[used], weights[used] / norm[owner[used]]
+
+        # Examples with the same heaviest word lie side by side, which keeps the bounds of blocks tight.
+        heaviest = np.full(len(ids), -1)
+        rising = np.lexsort((weights, owner))
+        heaviest[owner[rising]] = words[rising]
+        order = np.lexsort((ids, heaviest))
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        self.ids, self.labels = ids[order], labels[order].astype(float)
+
+        by_place = np.lexsort((words, place[owner]))
+        owner, words, weights = place[owner][by_place], words[by_place], weights[by_place].astype(np.float32)
+        self.blocks = -(-len(ids) // BLOCK)
+        self.block_ends = np.searchsorted(owner, np.arange(self.blocks + 1) * BLOCK)
+        self.row, self.word, self.unit = (owner % BLOCK).astype(np.uint8), words.astype(np.int32), weights
+
+        cell = words * self.blocks + owner // BLOCK
+        by_cell = np.argsort(cell, kind="stable")
+        cell = cell[by_cell]
+        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.most = np.maximum.reduceat(weights[by_cell], starts) if len(starts) else weights
+        self.most_block = (cell[starts] % max(1, self.blocks)).astype(np.int32)
+        self.word_ends = np.searchsorted(cell[starts], np.arange(len(idf) + 1) * self.blocks)
+
+    def nearest(self, words: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and places of the ``k`` most similar examples that share a word; smaller ids first among equals."""
+        query = (1 + np.log(counts)) * self.weight[words]
+        words, query = words[query > 0], query[query > 0]
+        best, places = np.zeros(0), np.zeros(0, np.int64)
+        if not len(words):
+            return best, places
+        query /= np.sqrt(query @ query)
+        first, held = self.word_ends[words], self.word_ends[words + 1] - self.word_ends[words]
+        at = np.arange(held.sum()) + np.repeat(first - np.cumsum(held) + held, held)
+        bounds = np.bincount(self.most_block[at], self.most[at] * np.repeat(query, held), minlength=self.blocks)
+        dense = np.zeros(len(self.weight), np.float32)
+        dense[words] = query
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
+            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-6:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if (block, term) in self.postings:
-                    places, weights = self.postings[block, term]
-                    scores[places] += weight * weights
-            found = [(float(scores[i]), block * BLOCK + i) for i in np.flatnonzero(scores).tolist()]
-            best = sorted(best + found, key=lambda x: (-round(x[0], 12), self.ids[x[1]]))[:k]
-        return best
-
-    def vote(self, counts: Counter) -> tuple[float, list[int]]:
+            part = slice(self.block_ends[block], self.block_ends[block + 1])
+            scores = np.bincount(self.row[part], self.unit[part] * dense[self.word[part]], minlength=BLOCK)
+            found = np.flatnonzero(scores >= best[-1] if len(best) == k else scores > 0)
+            if len(found):
+                best, places = np.append(best, scores[found]), np.append(places, found + block * BLOCK)
+                order = np.lexsort((self.ids[places], -best))[:k]
+                best, places = best[order], places[order]
+        return best, places
+
+    def vote(self, words: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Score between 0 and 1, and the ids of the examples it rests on."""
-        if not counts:
-            return self.prior, []
-        near = self.nearest(counts)
-        weight = sum(s for s, _ in near) + PRIOR_WEIGHT
-        score = (sum(s * self.labels[i] for s, i in near) + PRIOR_WEIGHT * self.prior) / weight
-        return score, [int(self.ids[i]) for _, i in near]
+        near, places = self.nearest(words, counts)
+        score = (near @ self.labels[places] + PRIOR_WEIGHT * self.prior) / (near.sum() + PRIOR_WEIGHT)
+        return min(1.0, float(score)), self.ids[places].tolist()
 
 
-def index_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_size: int = SAMPLE_SIZE) -> tuple[list[str], ExampleIndex]:
-    """The telling terms and the index of at most ``sample_size`` labelled examples."""
-    sample = cut_lineage(labelled_sample(docs, labels, label, sample_size))
-    terms = telling_stems(sample)
+def index_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_size: int = SAMPLE_SIZE) -> tuple[np.ndarray, ExampleIndex]:
+    """The hashes of all words in at most ``sample_size`` labelled examples, and the index of these."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = StemReader(terms)
         for batch in batches:
-            counts = [reader.counts(text.as_py()) for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array([list(part(c)) for c in counts], pa.list_(pa.int64())) for part in (Counter.keys, Counter.values))],
-                ["doc_id", "label", "terms", "counts"],
-            )
-
-    vectors = sample.select("doc_id", "label", "text").mapInArrow(
-        read, "doc_id long, label int, terms array<long>, counts array<long>"
-    )
-    rows = [(r["doc_id"], r["label"], Counter(dict(zip(r["terms"], r["counts"])))) for r in vectors.collect()]
-    total, held = document_frequencies(docs, terms)
-    return terms, ExampleIndex(sorted(rows, key=lambda r: r[:2]), np.log((total + 1) / (held + 1)) + 1)
-
-
-def score_toxicity(docs: DataFrame, terms: list[str], index: ExampleIndex) -> DataFrame:
+            found = [word_counts(text.as_py()) for text in batch.column(2)]
+            lists = [pa.array([f[i].astype(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "label", "words", "counts"])
+
+    sample = labelled_sample(docs, labels, label, sample_size).select("doc_id", "label", "text")
+    rows = sample.mapInArrow(read, "doc_id long, label int, words array<long>, counts array<long>").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    sizes = rows["words"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    flat = [rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("words", "counts")]
+    words, places = np.unique(flat[0].astype(np.uint64), return_inverse=True)
+    total, held = document_frequencies(docs, words)
+    idf = np.log((total + 1) / (held + 1)) + 1
+    return words, ExampleIndex(rows["doc_id"].to_numpy(), rows["label"].to_numpy(), sizes, places, flat[1], idf)
+
+
+def score_toxicity(docs: DataFrame, words: np.ndarray, index: ExampleIndex) -> DataFrame:
     """``doc_id``, ``score`` and ``evidence`` (ids of the nearest examples) of every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast((terms, index))
+    shared = docs.sparkSession.sparkContext.broadcast((words, index))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, examples = shared.value
-        reader = StemReader(known)
         for batch in batches:
-            votes = [examples.vote(reader.counts(text.as_py() or "")) for text in batch.column(1)]
+            votes = [examples.vote(*known_counts(text.as_py(), known)) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array([s for s, _ in votes], pa.float64()),
@@ -215,16 +203,15 @@ def score_toxicity(docs: DataFrame, terms: list[str], index: ExampleIndex) -> Da
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, evidence array<long>")
 
 
-def without_toxic(docs: DataFrame, terms: list[str], index: ExampleIndex, limit: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, words: np.ndarray, index: ExampleIndex, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns kept, that score below ``limit``."""
-    shared = docs.sparkSession.sparkContext.broadcast((terms, index))
+    shared = docs.sparkSession.sparkContext.broadcast((words, index))
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, examples = shared.value
-        reader = StemReader(known)
         for batch in batches:
-            clean = [examples.vote(reader.counts(text.as_py() or ""))[0] < limit for text in batch.column(place)]
+            clean = [examples.vote(*known_counts(text.as_py(), known))[0] < limit for text in batch.column(place)]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -233,8 +220,8 @@ def without_toxic(docs: DataFrame, terms: list[str], index: ExampleIndex, limit:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels stays unseen, so results can be checked on it."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    terms, index = index_examples(docs, labels.where(~held_out("doc_id", 5, 0)))
-    return score_toxicity(docs, terms, index).select(
+    words, index = index_examples(docs, labels.where(~held_out("doc_id", 5, 0)))
+    return score_toxicity(docs, words, index).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence",
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from riskloom.llm.mixing import capped_shares, mix_sources, route
 from riskloom.llm.quality import fit_quality, score_quality
-from riskloom.llm.toxicity import index_examples, score_toxicity, without_toxic
+from riskloom.llm.toxicity import index_examples, known_counts, score_toxicity, without_toxic
 
 
 @pytest.fixture(scope="module")
@@ -49,20 +52,44 @@ def test_labels_of_one_kind_and_no_labels(labelled):
 
 
 def test_nearest_examples_are_exact(labelled):
+    """The index finds what a plain cosine over all whole words finds."""
     docs, labels = labelled.select("doc_id", "text"), labelled.drop("text")
-    terms, index = index_examples(docs, labels)
-    from riskloom.llm.toxicity import StemReader
-
-    reader = StemReader(terms)
-    vectors = np.zeros((len(index.ids), len(terms)))
-    texts = labelled.toPandas().set_index("doc_id")["text"]
-    for place, doc_id in enumerate(index.ids):
-        for term, weight in index.unit(reader.counts(texts[doc_id])).items():
-            vectors[place, term] = weight
-    for place in range(0, len(index.ids), 9):
-        best = np.sort(vectors @ vectors[place])[::-1][:15]
-        found = [s for s, _ in index.nearest(reader.counts(texts[index.ids[place]]))]
-        assert np.allclose(found, best[: len(found)])
+    known, index = index_examples(docs, labels)
+    truth = labelled.where("toxic IS NOT NULL").toPandas().set_index("doc_id")
+    texts = {i: Counter(re.findall(r"\w+", text)) for i, text in truth["text"].items()}
+    toxic, everyone = [i for i in texts if truth["toxic"][i]], len(texts)
+    share, weight = len(toxic) / everyone, {}
+    for word in set().union(*texts.values()):
+        held, bad = sum(word in t for t in texts.values()), sum(word in texts[i] for i in toxic)
+        odds = math.log((bad + 4 * share) / (len(toxic) + 4)) - math.log(
+            (held - bad + 4 * (1 - share)) / (everyone - len(toxic) + 4)
+        )
+        weight[word] = (math.log((402 + 1) / (held + 1)) + 1) * odds**2
+    places = {word: n for n, word in enumerate(weight)}
+    vectors = np.zeros((everyone, len(weight)))
+    for row, words in enumerate(texts.values()):
+        for word, n in words.items():
+            vectors[row, places[word]] = (1 + math.log(n)) * weight[word]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row, i in enumerate(texts):
+        expected = np.sort(vectors @ vectors[row])[::-1][:15]
+        found, _ = index.nearest(*known_counts(truth["text"][i], known))
+        assert np.allclose(found, expected[expected > 0], atol=1e-5)
+
+
+def test_toxicity_of_odd_rows(spark, labelled):
+    """Repeated rows are scored alike, null ids and unknown words get a score, extra columns and no rows are fine."""
+    docs, labels = labelled.select("doc_id", "text"), labelled.drop("text")
+    known, index = index_examples(docs, labels)
+    insult = "Zorgface, ZORGLING; quibbler! " * 20_000
+    rows = [(None, insult, 1.0), (5, insult, 2.0), (5, insult, 2.0), (6, "\u4f60\u597d", 3.0), (7, " .,; ", 4.0), (8, None, None)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, score double")
+    scores = [(r.doc_id, r.score) for r in score_toxicity(odd, known, index).collect()]
+    assert [i for i, _ in scores] == [None, 5, 5, 6, 7, 8]
+    assert len({s for _, s in scores[:3]}) == 1 and scores[0][1] > 0.5
+    assert [s for _, s in scores[3:]] == pytest.approx([0.2] * 3)
+    assert without_toxic(odd, known, index).collect() == odd.where("doc_id > 5").collect()
+    assert score_toxicity(odd.limit(0), *index_examples(docs.limit(0), labels)).count() == 0
 
 
 def test_targets_stop_at_the_cap():
