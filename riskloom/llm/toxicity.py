@@ -33,7 +33,7 @@ from riskloom.llm.text_hashes import SubstringHashes
 
 SAMPLE_SIZE = 12_000
 NEIGHBOURS = 15
-BLOCK = 32
+BLOCK = 16
 PRIOR_WEIGHT = 0.3
 # Examples of each kind that a word is assumed to have had beforehand, at the average share.
 SMOOTHING = 4.0
@@ -109,21 +109,28 @@ class ExampleIndex:
         used = weights > 0
         owner, words, weights = owner[used], words[used], weights[used] / norm[owner[used]]
 
+        # Common words get low numbers, which keeps the entries that searches touch close together.
+        self.number = np.empty(len(idf), np.int64)
+        self.number[np.argsort(-np.bincount(words, minlength=len(idf)), kind="stable")] = np.arange(len(idf))
+        words = self.number[words]
+
         # Examples with the same heaviest word lie side by side, which keeps the bounds of blocks tight.
         heaviest = np.full(len(ids), -1)
         rising = np.lexsort((weights, owner))
         heaviest[owner[rising]] = words[rising]
         order = np.lexsort((ids, heaviest))
-        place = np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
+        order = order[heaviest[order] >= 0]
+        place = np.zeros(len(ids), np.int64)
+        place[order] = np.arange(len(order))
         self.ids, self.labels = ids[order], labels[order].astype(float)
 
-        by_place = np.lexsort((words, place[owner]))
-        owner, words, weights = place[owner][by_place], words[by_place], weights[by_place].astype(np.float32)
-        self.blocks = -(-len(ids) // BLOCK)
-        self.block_ends = np.searchsorted(owner, np.arange(self.blocks + 1) * BLOCK)
-        self.row, self.word, self.unit = (owner % BLOCK).astype(np.uint8), words.astype(np.int32), weights
+        owner = place[owner]
+        by_place = np.lexsort((words, owner))
+        owner, words, weights = owner[by_place], words[by_place], weights[by_place].astype(np.float32)
+        self.word, self.unit = words.astype(np.int32), weights
+        self.starts = np.searchsorted(owner, np.arange(len(order) + 1))
 
+        self.blocks = -(-len(order) // BLOCK)
         cell = words * self.blocks + owner // BLOCK
         by_cell = np.argsort(cell, kind="stable")
         cell = cell[by_cell]
@@ -135,7 +142,7 @@ class ExampleIndex:
     def nearest(self, words: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and places of the ``k`` most similar examples that share a word; smaller ids first among equals."""
         query = (1 + np.log(counts)) * self.weight[words]
-        words, query = words[query > 0], query[query > 0]
+        words, query = self.number[words[query > 0]], query[query > 0]
         best, places = np.zeros(0), np.zeros(0, np.int64)
         if not len(words):
             return best, places
@@ -148,8 +155,9 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-6:
                 break
-            part = slice(self.block_ends[block], self.block_ends[block + 1])
-            scores = np.bincount(self.row[part], self.unit[part] * dense[self.word[part]], minlength=BLOCK)
+            starts = self.starts[block * BLOCK : (block + 1) * BLOCK + 1]
+            part = slice(starts[0], starts[-1])
+            scores = np.add.reduceat(self.unit[part] * dense.take(self.word[part]), starts[:-1] - starts[0])
             found = np.flatnonzero(scores >= best[-1] if len(best) == k else scores > 0)
             if len(found):
                 best, places = np.append(best, scores[found]), np.append(places, found + block * BLOCK)
