@@ -1,12 +1,15 @@
 """Mergeable document fingerprints: all shingle hashes below a fixed share of the hash range.
 
 A longer text keeps more hashes, so fingerprints of very unequal documents
-still tell how much of one lies in the other, and the fingerprint of a
-collection is the union of its documents'.  Only DataFrame functions are used.
+still tell how much of one lies in the other (``containment``), and the
+fingerprint of a collection follows from its documents' (``merged``).  Only
+DataFrame functions are used.
 
 Shingles are five words in a row (all words of a shorter text).  A text whose
 hashes all lie above the limit keeps its least one, so only texts without
-words have an empty fingerprint.  Null texts count as empty.
+words have an empty fingerprint.  Null texts count as empty.  Rows without an
+id come last and are followed by an empty text.  Repeated rows each keep their
+place, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,12 +30,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def highest_kept(share: float) -> int:
+    """The signed 64-bit value below which ``share`` of all hashes lie."""
+    return int((share - 0.5) * 2**64)
+
+
 def sketch_of(words: Column, share: float = KEPT_SHARE) -> Column:
     """Sorted shingle hashes below ``share`` of the hash range, from word hashes."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
-    limit = int((share - 0.5) * 2**64)
-    kept = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < limit)))
+    kept = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < highest_kept(share))))
     return F.when(F.size(words) == 0, F.array().cast("array<long>")).when(F.size(kept) == 0, F.array(F.array_min(hashes))).otherwise(kept)
 
 
@@ -42,6 +49,30 @@ def likeness(a: str, b: str) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
+def merged(*sketches: str, share: float = KEPT_SHARE) -> Column:
+    """The sketch of all texts behind some sketches, as if their shingles had been read together.
+
+    With a smaller ``share`` than the sketches were made with, it also thins
+    them, so that sketches of different shares can be compared.
+    """
+    every = F.array_sort(F.array_distinct(F.flatten(F.array(*sketches))))
+    kept = F.filter(every, lambda h: h < highest_kept(share))
+    return F.when(F.size(kept) == 0, F.slice(every, 1, 1)).otherwise(kept)
+
+
+def containment(part: str, whole: str, share: float = KEPT_SHARE) -> Column:
+    """Estimated share of one text's shingles that another text holds, from their sketches.
+
+    1 for a text without words.  Null for a text so short that no hash lies
+    below the limit, unless the two sketches are equal: nothing tells then.
+    """
+    kept = F.filter(part, lambda h: h < highest_kept(share))
+    return (
+        F.when((F.size(part) == 0) | (F.col(part) == F.col(whole)), F.lit(1.0))
+        .when(F.size(kept) > 0, F.size(F.array_intersect(kept, F.col(whole))) / F.size(kept))
+    )
+
+
 def as_text(sketch: str) -> Column:
     """A sketch as hexadecimal hashes joined by blanks."""
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), " ")
@@ -68,8 +99,15 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
     The first document follows the last.  Texts are shuffled once, to buckets
     of neighbouring ids; the first document of a bucket is also sent to the
-    bucket before it.  Rows that share an id follow each other.
+    bucket before it.  Rows that share an id follow each other.  Those without
+    one have no place in the order; an empty text follows them.
     """
+    unplaced = docs.where("doc_id IS NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    unplaced = unplaced.withColumn("words", word_hashes(F.col("text"))).select(
+        "doc_id", "text", sketch_of(F.col("words")).alias("sketch"),
+        F.lit("").alias("next_text"), F.array().cast("array<long>").alias("next_sketch"),
+    )
+    docs = docs.where("doc_id IS NOT NULL")
     ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     low, high = ends["low"] or 0, ends["high"] or 0
     bucket = F.floor((F.col("doc_id") - low) / BUCKET_WIDTH)
@@ -95,6 +133,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
         dealt.withColumns({"next_text": F.lead("text").over(order), "next_sketch": F.lead("sketch").over(order)})
         .where(~F.col("visits"))
         .drop("bucket", "visits")
+        .unionByName(unplaced)
     )
 
 

@@ -120,18 +120,23 @@ def mix_sources(
     in the order of their names, null last, weigh ``weights`` over and over,
     and share ``volume`` times the size of all documents; no target exceeds
     ``passes`` times its source's size.  ``source_size`` and ``target`` are
-    those of a document's first source.  An empty table gives no rows.
+    those of a document's first source.  Documents without any source are not
+    taken.  Other columns of ``docs`` are kept; one named like a result gets
+    the prefix ``input_``.  An empty table gives no rows.
     """
-    sized = docs.withColumn("size", word_count("text"))
-    group = F.array_sort(F.array_distinct(F.transform("sources", lambda s: F.struct(s.isNull(), F.coalesce(s, F.lit(""))))))
-    keyed = sized.withColumns(
-        {
-            "group_key": F.to_json(F.struct(group.alias("g"))),
-            "size_class": F.floor(F.log2(F.col("size") + 1)).cast("int"),
-            "bucket": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)),
-        }
+    sources = F.coalesce("sources", F.array().cast("array<string>"))
+    group = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.struct(s.isNull(), F.coalesce(s, F.lit(""))))))
+    place = F.struct(
+        word_count("text").alias("size"),
+        F.to_json(F.struct(group.alias("g"))).alias("group_key"),
+        F.floor(F.log2(word_count("text") + 1)).cast("int").alias("size_class"),
+        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).alias("bucket"),
+    )
+    placed = docs.withColumn("__place", place)
+    sums = (
+        placed.select("__place.*", group.alias("members")).groupBy("group_key", "size_class", "bucket")
+        .agg(F.sum("size").alias("size"), F.first("members").alias("members"))
     )
-    sums = keyed.groupBy("group_key", "size_class", "bucket").agg(F.sum("size").alias("size"), F.first(group).alias("members"))
     found = sums.groupBy("group_key").agg(F.sum("size").alias("size"), F.first("members").alias("members")).collect()
     found.sort(key=lambda r: r["group_key"])
     names = sorted({tuple(m) for row in found for m in row["members"]})
@@ -149,11 +154,16 @@ def mix_sources(
     cuts = sums.drop("members").groupBy("group_key").applyInPandas(
         cut, "group_key string, size_class int, passes int, cut long, source_size long, target double"
     )
-    copies = F.col("passes") + (F.col("bucket") < F.col("cut")).cast("int")
-    return (
-        keyed.join(F.broadcast(cuts), ["group_key", "size_class"])
-        .withColumns({"copies": copies, "taken": F.col("size") * copies})
-        .drop("group_key", "size_class", "bucket", "passes", "cut")
+    own, cut_of = F.col("__place"), F.col("__cut")
+    same = (own["group_key"] == cut_of["group_key"]) & (own["size_class"] == cut_of["size_class"])
+    copies = cut_of["passes"] + (own["bucket"] < cut_of["cut"]).cast("int")
+    results = {
+        "size": own["size"], "source_size": cut_of["source_size"], "target": cut_of["target"],
+        "copies": copies, "taken": own["size"] * copies,
+    }
+    kept = [docs[f"`{name}`"].alias(f"input_{name}" if name in results else name) for name in docs.columns]
+    return placed.join(F.broadcast(cuts.select(F.struct("*").alias("__cut"))), same).select(
+        *kept, *(value.alias(name) for name, value in results.items())
     )
 
 

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -98,6 +99,34 @@ def test_targets_stop_at_the_cap():
     assert route([[0, 1], [0]], [100, 90], [90.0, 100.0], 2) == pytest.approx([100, 90])
 
 
+def test_flow_equals_an_exhaustive_search():
+    """The most words, then the least repetition, that any whole-number flow reaches."""
+    draw = random.Random(12)
+    for _ in range(60):
+        groups = [sorted(draw.sample(range(2), draw.randint(1, 2))) for _ in range(3)]
+        sizes, quotas = [draw.randint(0, 2) for _ in groups], [draw.randint(0, 5) for _ in range(2)]
+
+        def value(taken: tuple[float, ...]) -> tuple[float, float]:
+            return sum(taken), -sum(max(0, t - size) for t, size in zip(taken, sizes))
+
+        edges = [(g, source) for g, sources in enumerate(groups) for source in sources]
+        best = (0.0, 0.0)
+        for flow in product(*(range(2 * sizes[g] + 1) for g, _ in edges)):
+            into = [sum(f for f, (_, s) in zip(flow, edges) if s == source) for source in range(2)]
+            taken = tuple(sum(f for f, (g, _) in zip(flow, edges) if g == group) for group in range(3))
+            if all(t <= 2 * size for t, size in zip(taken, sizes)) and all(i <= q for i, q in zip(into, quotas)):
+                best = max(best, value(taken))
+        assert value(route(groups, sizes, quotas, 2)) == pytest.approx(best)
+
+
+def test_mix_keeps_other_columns(spark):
+    rows = [(1, "a b c", ["x"], 7, "kept", "c1", 0.5), (2, "a b", None, 8, None, "c2", 0.5), (None, None, [None], 9, "n", "c3", 0.5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sources array<string>, size int, bucket string, cut string, `a.b` double")
+    mixed = {r["input_size"]: r for r in mix_sources(docs).collect()}
+    assert [mixed[n]["bucket"] for n in (7, 8, 9)] == ["kept", None, "n"] and mixed[7]["cut"] == "c1" and mixed[7]["a.b"] == 0.5
+    assert [mixed[n]["size"] for n in (7, 8, 9)] == [3, 2, 0] and mixed[8]["taken"] == 0
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.randint(0, 90), [draw.choice(["a", "b", None])], "x") for i in range(600)] + [(600, None, ["a"], "x")]
