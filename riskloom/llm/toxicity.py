@@ -33,8 +33,12 @@ from riskloom.llm.text_hashes import SubstringHashes
 
 SAMPLE_SIZE = 12_000
 NEIGHBOURS = 15
-BLOCK = 16
+BLOCK = 32
 PRIOR_WEIGHT = 0.3
+# Blocks that are opened first, and what the words left out of the bounds may add to a cosine.
+FIRST_BLOCKS = 16
+SLACK = 0.02
+ROUNDING = 1e-6
 # Examples of each kind that a word is assumed to have had beforehand, at the average share.
 SMOOTHING = 4.0
 # Words are made of ASCII letters and digits and of all characters beyond ASCII.
@@ -96,6 +100,12 @@ def log_odds(words: np.ndarray, toxic: np.ndarray, size: int, labels: np.ndarray
     )
 
 
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class ExampleIndex:
     """Unit vectors of the examples, with the largest weight of each word in each block of them."""
 
@@ -130,40 +140,73 @@ class ExampleIndex:
         self.word, self.unit = words.astype(np.int32), weights
         self.starts = np.searchsorted(owner, np.arange(len(order) + 1))
 
+        # Postings in order of word and block; a cell holds those of one word in one block.
         self.blocks = -(-len(order) // BLOCK)
         cell = words * self.blocks + owner // BLOCK
         by_cell = np.argsort(cell, kind="stable")
         cell = cell[by_cell]
         starts = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.most = np.maximum.reduceat(weights[by_cell], starts) if len(starts) else weights
-        self.most_block = (cell[starts] % max(1, self.blocks)).astype(np.int32)
-        self.word_ends = np.searchsorted(cell[starts], np.arange(len(idf) + 1) * self.blocks)
+        self.holder, self.held_weight = owner[by_cell].astype(np.int32), weights[by_cell]
+        self.cell_starts = np.append(starts, len(cell)).astype(np.int32)
+        self.cell_block = (cell[starts] % max(1, self.blocks)).astype(np.int32)
+        self.most = np.maximum.reduceat(self.held_weight, starts) if len(starts) else weights
+        self.word_cells = np.searchsorted(cell[starts], np.arange(len(idf) + 1) * self.blocks)
+        self.most_anywhere = np.zeros(len(idf), np.float32)
+        known = np.flatnonzero(np.diff(self.word_cells))
+        if len(known):
+            self.most_anywhere[known] = np.maximum.reduceat(self.most, self.word_cells[known])
+        self.query = np.zeros(len(idf), np.float32)
 
     def nearest(self, words: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and places of the ``k`` most similar examples that share a word; smaller ids first among equals."""
         query = (1 + np.log(counts)) * self.weight[words]
         words, query = self.number[words[query > 0]], query[query > 0]
-        best, places = np.zeros(0), np.zeros(0, np.int64)
         if not len(words):
-            return best, places
+            return np.zeros(0), np.zeros(0, np.int64)
         query /= np.sqrt(query @ query)
-        first, held = self.word_ends[words], self.word_ends[words + 1] - self.word_ends[words]
-        at = np.arange(held.sum()) + np.repeat(first - np.cumsum(held) + held, held)
-        bounds = np.bincount(self.most_block[at], self.most[at] * np.repeat(query, held), minlength=self.blocks)
-        dense = np.zeros(len(self.weight), np.float32)
-        dense[words] = query
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-6:
-                break
-            starts = self.starts[block * BLOCK : (block + 1) * BLOCK + 1]
-            part = slice(starts[0], starts[-1])
-            scores = np.add.reduceat(self.unit[part] * dense.take(self.word[part]), starts[:-1] - starts[0])
-            found = np.flatnonzero(scores >= best[-1] if len(best) == k else scores > 0)
-            if len(found):
-                best, places = np.append(best, scores[found]), np.append(places, found + block * BLOCK)
-                order = np.lexsort((self.ids[places], -best))[:k]
-                best, places = best[order], places[order]
-        return best, places
+        found = self.candidates(words, query, k, SLACK)
+        if found is None:
+            found = self.candidates(words, query, k, 0.0)
+        self.query[words] = query
+        sizes = self.starts[found + 1] - self.starts[found]
+        at = spans(self.starts[found], sizes)
+        scores = np.add.reduceat(self.unit[at] * self.query[self.word[at]], np.cumsum(sizes) - sizes)
+        self.query[words] = 0
+        order = np.lexsort((self.ids[found], -scores))[:k]
+        return scores[order].astype(float), found[order]
+
+    def candidates(self, words: np.ndarray, query: np.ndarray, k: int, slack: float) -> np.ndarray | None:
+        """Places of all examples that can be among the ``k`` most similar.
+
+        Words that together add at most ``slack`` to any cosine are not looked
+        up; the bounds allow for them.  None if that leaves too little to go by.
+        """
+        most = query * self.most_anywhere[words]
+        rising = np.argsort(most)
+        looked_up = rising[np.cumsum(most[rising]) > slack]
+        words, query = words[looked_up], query[looked_up]
+        held = self.word_cells[words + 1] - self.word_cells[words]
+        cells, query = spans(self.word_cells[words], held), np.repeat(query, held)
+        block = self.cell_block[cells]
+        bounds = np.bincount(block, self.most[cells] * query, minlength=self.blocks)
+
+        def partial_scores(opened: np.ndarray) -> np.ndarray:
+            within = np.flatnonzero(opened[block])
+            first = self.cell_starts[cells[within]]
+            sizes = self.cell_starts[cells[within] + 1] - first
+            at = spans(first, sizes)
+            return np.bincount(self.holder[at], self.held_weight[at] * np.repeat(query[within], sizes), len(self.ids))
+
+        def kth(values: np.ndarray, k: int) -> float:
+            values = values[values > 0]
+            return np.partition(values, -k)[-k] if len(values) >= k else 0.0
+
+        # The most promising blocks give a cosine to beat; blocks that cannot reach it stay closed.
+        to_beat = kth(partial_scores(bounds >= kth(bounds, FIRST_BLOCKS)), k)
+        if slack and to_beat <= 2 * slack:
+            return None
+        scores = partial_scores(bounds >= to_beat - slack - ROUNDING)
+        return np.flatnonzero((scores > 0) & (scores >= kth(scores, k) - slack - ROUNDING))
 
     def vote(self, words: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Score between 0 and 1, and the ids of the examples it rests on."""
