@@ -111,51 +111,56 @@ class ExampleIndex:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray, idf: np.ndarray):
         """``sizes`` holds each example's number of distinct words; ``words`` and ``counts`` list these in turn."""
-        owner = np.repeat(np.arange(len(ids)), sizes)
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         self.prior = float(labels.mean()) if len(labels) else 0.0
         self.weight = idf * log_odds(words, labels[owner], len(idf), labels) ** 2
         weights = (1 + np.log(counts)) * self.weight[words]
         norm = np.sqrt(np.bincount(owner, weights**2, minlength=len(ids)))
         used = weights > 0
-        owner, words, weights = owner[used], words[used], weights[used] / norm[owner[used]]
+        owner, words, weights = owner[used], words[used], (weights[used] / norm[owner[used]]).astype(np.float32)
 
         # Common words get low numbers, which keeps the entries that searches touch close together.
-        self.number = np.empty(len(idf), np.int64)
+        self.number = np.empty(len(idf), np.int32)
         self.number[np.argsort(-np.bincount(words, minlength=len(idf)), kind="stable")] = np.arange(len(idf))
         words = self.number[words]
 
-        # Examples with the same heaviest word lie side by side, which keeps the bounds of blocks tight.
-        heaviest = np.full(len(ids), -1)
-        rising = np.lexsort((weights, owner))
-        heaviest[owner[rising]] = words[rising]
-        order = np.lexsort((ids, heaviest))
-        order = order[heaviest[order] >= 0]
-        place = np.zeros(len(ids), np.int64)
+        order = self.by_heaviest_word(ids, owner, words, weights)
+        place = np.zeros(len(ids), np.int32)
         place[order] = np.arange(len(order))
         self.ids, self.labels = ids[order], labels[order].astype(float)
 
         owner = place[owner]
         by_place = np.lexsort((words, owner))
-        owner, words, weights = owner[by_place], words[by_place], weights[by_place].astype(np.float32)
-        self.word, self.unit = words.astype(np.int32), weights
+        owner, self.word, self.unit = owner[by_place], words[by_place], weights[by_place]
         self.starts = np.searchsorted(owner, np.arange(len(order) + 1))
-
-        # Postings in order of word and block; a cell holds those of one word in one block.
         self.blocks = -(-len(order) // BLOCK)
-        cell = words * self.blocks + owner // BLOCK
+        self.query = np.zeros(len(idf), np.float32)
+        self.add_postings(owner)
+
+    @staticmethod
+    def by_heaviest_word(ids: np.ndarray, owner: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Examples that hold a word, those with the same heaviest one side by side, which keeps the bounds of blocks tight."""
+        heaviest = np.full(len(ids), -1)
+        rising = np.lexsort((weights, owner))
+        heaviest[owner[rising]] = words[rising]
+        order = np.lexsort((ids, heaviest))
+        return order[heaviest[order] >= 0]
+
+    def add_postings(self, owner: np.ndarray) -> None:
+        """Postings in order of word and block; a cell holds those of one word in one block."""
+        cell = self.word.astype(np.int64) * self.blocks + owner // BLOCK
         by_cell = np.argsort(cell, kind="stable")
         cell = cell[by_cell]
         starts = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.holder, self.held_weight = owner[by_cell].astype(np.int32), weights[by_cell]
+        self.holder, self.held_weight = owner[by_cell], self.unit[by_cell]
         self.cell_starts = np.append(starts, len(cell)).astype(np.int32)
         self.cell_block = (cell[starts] % max(1, self.blocks)).astype(np.int32)
-        self.most = np.maximum.reduceat(self.held_weight, starts) if len(starts) else weights
-        self.word_cells = np.searchsorted(cell[starts], np.arange(len(idf) + 1) * self.blocks)
-        self.most_anywhere = np.zeros(len(idf), np.float32)
+        self.most = np.maximum.reduceat(self.held_weight, starts) if len(starts) else self.unit
+        self.word_cells = np.searchsorted(cell[starts], np.arange(len(self.weight) + 1) * self.blocks)
+        self.most_anywhere = np.zeros(len(self.weight), np.float32)
         known = np.flatnonzero(np.diff(self.word_cells))
         if len(known):
             self.most_anywhere[known] = np.maximum.reduceat(self.most, self.word_cells[known])
-        self.query = np.zeros(len(idf), np.float32)
 
     def nearest(self, words: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and places of the ``k`` most similar examples that share a word; smaller ids first among equals."""
@@ -221,18 +226,21 @@ def index_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [word_counts(text.as_py()) for text in batch.column(2)]
-            lists = [pa.array([f[i].astype(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1)]
+            lists = [
+                pa.array([words.astype(np.int64) for words, _ in found], pa.list_(pa.int64())),
+                pa.array([counts.astype(np.int32) for _, counts in found], pa.list_(pa.int32())),
+            ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "label", "words", "counts"])
 
     sample = labelled_sample(docs, labels, label, sample_size).select("doc_id", "label", "text")
-    rows = sample.mapInArrow(read, "doc_id long, label int, words array<long>, counts array<long>").toArrow()
+    rows = sample.mapInArrow(read, "doc_id long, label int, words array<long>, counts array<int>").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
     sizes = rows["words"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
     flat = [rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("words", "counts")]
-    words, places = np.unique(flat[0].astype(np.uint64), return_inverse=True)
+    words, places = np.unique(flat[0].view(np.uint64), return_inverse=True)
     total, held = document_frequencies(docs, words)
     idf = np.log((total + 1) / (held + 1)) + 1
-    return words, ExampleIndex(rows["doc_id"].to_numpy(), rows["label"].to_numpy(), sizes, places, flat[1], idf)
+    return words, ExampleIndex(rows["doc_id"].to_numpy(), rows["label"].to_numpy(), sizes, places.astype(np.int32), flat[1], idf)
 
 
 def score_toxicity(docs: DataFrame, words: np.ndarray, index: ExampleIndex) -> DataFrame:
