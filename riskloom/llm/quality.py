@@ -2,9 +2,14 @@
 
 A good labelled text is preferred over a poor one.  The model gives every text
 a strength, a weighted sum of its shape features, such that the logistic loss
-on the features' differences over all drawn pairs is least.  A threshold at
-the quantile of strengths that matches the share of poor texts turns strengths
-into scores.
+on the differences of strengths is least over all pairs of a good and a poor
+labelled text.  The threshold that turns strengths into scores leaves as many
+labelled texts below it as are poor.
+
+The pairs are never listed.  The loss of a pair is a smooth function of two
+strengths, so it is read off a fine grid: each text is shared out among the
+four grid points around its strength, as cubic interpolation does, and sums
+over the texts at each point stand for sums over all pairs.
 
 Empty and null texts have all features at 0 and are scored like any others.
 Labels of one kind only give no pairs; every text then gets the share of good
@@ -13,21 +18,24 @@ labels as its score, or 0.5 without any label.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import read_table
-from riskloom.llm.labels import held_out, labelled_sample
+from riskloom.llm.frames import broadcast_counted, cut_lineage, read_table
+from riskloom.llm.labels import held_out
 
-SAMPLE_SIZE = 10_000
-PAIRS_PER_TEXT = 8
 RIDGE = 1e-2
+# Distance of grid points; the interpolated loss is then off by about 1e-5.
+STEP = 0.25
+CELLS = 1_000
 
 UPPER = np.arange(ord("A"), ord("Z") + 1)
 LOWER = np.arange(ord("a"), ord("z") + 1)
@@ -80,28 +88,86 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights - self.threshold, -50, 50)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
-    """Bradley-Terry strengths by Newton steps on the pairwise logistic loss."""
-    if good.all() or not good.any():
-        share = float(np.clip(good.mean(), 0.01, 0.99)) if len(good) else 0.5
-        return Ranking(np.zeros(features.shape[1]), -float(np.log(share / (1 - share))))
-    scale = features.std(axis=0) + 1e-6
-    random = np.random.default_rng(seed)
-    n_pairs = PAIRS_PER_TEXT * len(features)
-    preferred = random.choice(np.flatnonzero(good), n_pairs)
-    other = random.choice(np.flatnonzero(~good), n_pairs)
-    gaps = (features[preferred] - features[other]) / scale
-    weights = np.zeros(features.shape[1])
+def grid_sums(rows: DataFrame, weights: np.ndarray, scale: np.ndarray) -> pd.DataFrame:
+    """Number, sums and products of the scaled features of the texts at each grid point, by ``good`` and ``point``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = pd.DataFrame()
+        for batch in batches:
+            good = batch.column(0).to_numpy(zero_copy_only=False)
+            features = batch.column(1).flatten().to_numpy().reshape(-1, N_FEATURES) / scale
+            place = features @ weights / STEP
+            point = np.floor(place).astype(np.int64)
+            t = place - point
+            with_one = np.column_stack([np.ones(len(t)), features])
+            products = (with_one[:, :, None] * with_one[:, None, :]).reshape(len(t), -1)
+            shares = (-t * (t - 1) * (t - 2) / 6, (t + 1) * (t - 1) * (t - 2) / 2, -(t + 1) * t * (t - 2) / 2, (t + 1) * t * (t - 1) / 6)
+            for offset, share in enumerate(shares, -1):
+                keys = [pd.Series(good, name="good"), pd.Series(point + offset, name="point")]
+                total = plus(total, pd.DataFrame(products * share[:, None]).groupby(keys).sum())
+        if len(total):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)], pa.binary())], ["sums"])
+
+    return rows.mapInArrow(add, "sums binary").rdd.map(lambda row: pickle.loads(row["sums"])).treeReduce(plus)
+
+
+def plus(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    return a.add(b, fill_value=0) if len(a) else b
+
+
+def newton_step(sums: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The change of ``weights`` that lowers the mean loss of all pairs, given the sums at each grid point."""
+    size = len(weights) + 1
+    good, poor = (sums.loc[kind].to_numpy().reshape(-1, size, size) for kind in (True, False))
+    gaps = STEP * np.subtract.outer(sums.loc[True].index.to_numpy(), sums.loc[False].index.to_numpy())
+    wrong = 1 / (1 + np.exp(np.clip(gaps, -50, 50)))
+    curved = wrong * (1 - wrong)
+    n_good, n_poor = good[:, 0, 0], poor[:, 0, 0]
+    x_good, x_poor = good[:, 0, 1:], poor[:, 0, 1:]
+    n_pairs = n_good.sum() * n_poor.sum()
+    slope = (x_good.T @ (wrong @ n_poor) - x_poor.T @ (n_good @ wrong)) / n_pairs - RIDGE * weights
+    crossed = x_good.T @ curved @ x_poor
+    squares = np.tensordot(curved @ n_poor, good[:, 1:, 1:], 1) + np.tensordot(n_good @ curved, poor[:, 1:, 1:], 1)
+    return np.linalg.solve((squares - crossed - crossed.T) / n_pairs + RIDGE * np.eye(len(weights)), slope)
+
+
+def middle_above(values: DataFrame, rank: int) -> float:
+    """The middle between the ``rank``-th and the next of the sorted ``value``s, found by counting in ever smaller ranges."""
+    value = F.col("value")
+    low, high = values.agg(F.min(value), F.max(value)).first()
+    upto = values.count() if low == high else 0
+    while low < high:
+        cell = F.floor((value - low) / (high - low) * CELLS).alias("cell")
+        counts = values.where(value.between(low, high)).groupBy(cell).agg(F.count("*"), F.min(value), F.max(value)).collect()
+        below = upto
+        for _, n, low, high in sorted(counts):
+            upto = below + n
+            if upto >= rank:
+                break
+            below = upto
+        if low < high:
+            upto = below
+    above = low if upto > rank else values.where(value > low).agg(F.min(value)).first()[0]
+    return (low + above) / 2
+
+
+def fit_ranking(rows: DataFrame) -> Ranking:
+    """Bradley-Terry strengths by Newton steps on the logistic loss of all pairs; ``rows`` hold ``good`` and ``features``."""
+    spread = [F.stddev_pop(F.col("features")[i]) for i in range(N_FEATURES)]
+    n, n_good, *spread = rows.agg(F.count("*"), F.count_if("good"), *spread).first()
+    if n_good in (0, n):
+        share = float(np.clip(n_good / n, 0.01, 0.99)) if n else 0.5
+        return Ranking(np.zeros(N_FEATURES), -float(np.log(share / (1 - share))))
+    scale = np.array(spread) + 1e-6
+    weights = np.zeros(N_FEATURES)
     for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(gaps @ weights, -50, 50)))
-        slope = gaps.T @ wrong / n_pairs - RIDGE * weights
-        bend = (gaps * (wrong * (1 - wrong))[:, None]).T @ gaps / n_pairs + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
+        step = newton_step(grid_sums(rows, weights, scale), weights)
         weights += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
-    strengths = features @ (weights / scale)
-    return Ranking(weights / scale, float(np.quantile(strengths, 1 - good.mean(), method="midpoint")))
+    weights /= scale
+    strength = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    return Ranking(weights, middle_above(rows.select(strength.alias("value")), n - n_good))
 
 
 def with_features(docs: DataFrame, *kept: str) -> DataFrame:
@@ -117,12 +183,13 @@ def with_features(docs: DataFrame, *kept: str) -> DataFrame:
     return docs.select(*kept, "text").mapInArrow(extract, ", ".join([*kinds, "features array<double>"]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_size: int = SAMPLE_SIZE) -> Ranking:
-    """The ranking learned from at most ``sample_size`` of the labelled documents."""
-    sample = with_features(labelled_sample(docs, labels, label, sample_size), "doc_id", "label")
-    frame = sample.toPandas().sort_values("doc_id", ignore_index=True)
-    features = np.array(frame["features"].tolist(), float).reshape(len(frame), N_FEATURES)
-    return fit_pairs(features, frame["label"].to_numpy() == 1)
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Ranking:
+    """The ranking learned from all labelled documents; a null label counts as none."""
+    known = labels.where(F.col(label).isNotNull()).select(
+        F.col("doc_id").alias("labelled_id"), (F.col(label).cast("int") == 1).alias("good")
+    )
+    texts = docs.join(broadcast_counted(known), docs["doc_id"] == F.col("labelled_id")).select("good", "text")
+    return fit_ranking(cut_lineage(with_features(texts, "good")))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:

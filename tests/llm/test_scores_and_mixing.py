@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm.mixing import capped_shares, mix_sources, route
-from riskloom.llm.quality import fit_quality, score_quality
+from riskloom.llm.quality import RIDGE, fit_quality, middle_above, score_quality, shape_features
 from riskloom.llm.toxicity import index_examples, known_counts, score_toxicity, without_toxic
 
 
@@ -45,6 +45,28 @@ def test_scores_hold_on_unseen_rows(labelled):
     assert without_toxic(labelled, terms, index).columns == labelled.columns
 
 
+def test_ranking_is_learned_from_all_pairs(labelled):
+    """The slope of the loss, summed over every pair of a good and a poor text, is 0 at the weights found."""
+    rows = labelled.where("quality IS NOT NULL").toPandas()
+    ranking = fit_quality(labelled.select("doc_id", "text"), labelled.drop("text"))
+    features, good = np.array([shape_features(text) for text in rows["text"]]), rows["quality"].to_numpy() == 1
+    scale = features.std(axis=0) + 1e-6
+    gaps = (features[good][:, None] - features[~good][None]).reshape(-1, features.shape[1]) / scale
+    weights = ranking.weights * scale
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ weights))) / len(gaps) - RIDGE * weights
+    assert np.abs(slope).max() < 1e-4 and np.abs(weights).max() > 0.1
+    assert (features @ ranking.weights < ranking.threshold).sum() == (~good).sum()
+
+
+def test_middle_of_sorted_values(spark):
+    draw = random.Random(3)
+    values = sorted([draw.gauss(0, 1) for _ in range(300)] + [0.5] * 40 + [1e9, -1e6])
+    table = spark.createDataFrame([(v,) for v in values], "value double")
+    for rank in (1, 100, 225, 340, 341):
+        assert middle_above(table, rank) == (values[rank - 1] + values[rank]) / 2
+    assert middle_above(table.where("value = 0.5"), 7) == 0.5
+
+
 def test_labels_of_one_kind_and_no_labels(labelled):
     docs, labels = labelled.select("doc_id", "text"), labelled.drop("text")
     for some in (labels.where("quality = 1 AND toxic = 0"), labels.limit(0)):
