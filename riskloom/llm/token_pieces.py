@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from string import punctuation
 
 import numpy as np
@@ -65,10 +65,15 @@ class TokenIds:
         return b"".join(map(self.cache.__getitem__, chunks(text)))
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> TokenIds:
-    """One encoder per worker, kept across its tasks."""
-    return TokenIds(path)
+class WorkerEncoder:
+    """Broadcast to give each worker one encoder, which it keeps across tasks and drops once it turns to other work."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def ids(self) -> TokenIds:
+        return TokenIds(self.path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
@@ -78,8 +83,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> D
     and so gives one piece holding ``end_id``.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(WorkerEncoder(tokenizer))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = shared.value.ids
         end, width = own.pack([end_id]), own.width
         for batch in batches:
             rows: list[tuple] = []

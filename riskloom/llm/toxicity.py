@@ -117,7 +117,9 @@ class ExampleIndex:
         weights = (1 + np.log(counts)) * self.weight[words]
         norm = np.sqrt(np.bincount(owner, weights**2, minlength=len(ids)))
         used = weights > 0
-        owner, words, weights = owner[used], words[used], (weights[used] / norm[owner[used]]).astype(np.float32)
+        owner, words, weights = owner[used], words[used], weights[used]
+        weights /= norm[owner]
+        weights = weights.astype(np.float32)
 
         # Common words get low numbers, which keeps the entries that searches touch close together.
         self.number = np.empty(len(idf), np.int32)
@@ -132,6 +134,7 @@ class ExampleIndex:
         owner = place[owner]
         by_place = np.lexsort((words, owner))
         owner, self.word, self.unit = owner[by_place], words[by_place], weights[by_place]
+        del by_place, words, weights, used
         self.starts = np.searchsorted(owner, np.arange(len(order) + 1))
         self.blocks = -(-len(order) // BLOCK)
         self.query = np.zeros(len(idf), np.float32)
@@ -148,15 +151,15 @@ class ExampleIndex:
 
     def add_postings(self, owner: np.ndarray) -> None:
         """Postings in order of word and block; a cell holds those of one word in one block."""
-        cell = self.word.astype(np.int64) * self.blocks + owner // BLOCK
-        by_cell = np.argsort(cell, kind="stable")
-        cell = cell[by_cell]
-        starts = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.holder, self.held_weight = owner[by_cell], self.unit[by_cell]
-        self.cell_starts = np.append(starts, len(cell)).astype(np.int32)
-        self.cell_block = (cell[starts] % max(1, self.blocks)).astype(np.int32)
+        by_word = np.argsort(self.word, kind="stable")
+        word, self.holder, self.held_weight = self.word[by_word], owner[by_word], self.unit[by_word]
+        del by_word
+        block = self.holder // BLOCK
+        starts = np.flatnonzero((np.diff(word, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.cell_starts = np.append(starts, len(word)).astype(np.int32)
+        self.cell_block = block[starts]
         self.most = np.maximum.reduceat(self.held_weight, starts) if len(starts) else self.unit
-        self.word_cells = np.searchsorted(cell[starts], np.arange(len(self.weight) + 1) * self.blocks)
+        self.word_cells = np.searchsorted(word[starts], np.arange(len(self.weight) + 1))
         self.most_anywhere = np.zeros(len(self.weight), np.float32)
         known = np.flatnonzero(np.diff(self.word_cells))
         if len(known):
@@ -235,12 +238,17 @@ def index_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
     sample = labelled_sample(docs, labels, label, sample_size).select("doc_id", "label", "text")
     rows = sample.mapInArrow(read, "doc_id long, label int, words array<long>, counts array<int>").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")]).combine_chunks()
+    ids, kinds = rows["doc_id"].to_numpy(), rows["label"].to_numpy()
     sizes = rows["words"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    flat = [rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("words", "counts")]
-    words, places = np.unique(flat[0].view(np.uint64), return_inverse=True)
+    hashes, counts = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("words", "counts"))
+    hashes = hashes.view(np.uint64)
+    words = np.unique(hashes)
+    places = np.searchsorted(words, hashes).astype(np.int32)
+    # The hashes take more memory than the index that is built without them.
+    del rows, hashes
     total, held = document_frequencies(docs, words)
     idf = np.log((total + 1) / (held + 1)) + 1
-    return words, ExampleIndex(rows["doc_id"].to_numpy(), rows["label"].to_numpy(), sizes, places.astype(np.int32), flat[1], idf)
+    return words, ExampleIndex(ids, kinds, sizes, places, counts, idf)
 
 
 def score_toxicity(docs: DataFrame, words: np.ndarray, index: ExampleIndex) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
 import numpy as np
@@ -44,6 +45,19 @@ def test_counts_equal_the_library(spark, docs, path, ids):
     assert count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_workers_drop_the_encoder_after_packing(spark, docs, path):
+    """Workers that go on to other work hold no tokenizer and no cached words any more."""
+    pack_documents(docs.repartition(8), path).count()
+
+    def encoders(batches):
+        gc.collect()
+        held = sum(type(thing).__name__ == "TokenIds" for thing in gc.get_objects())
+        for batch in batches:
+            yield batch.assign(id=held)
+
+    assert spark.range(0, 64, 1, 16).mapInPandas(encoders, "id long").where("id > 0").count() == 0
+
+
 def test_packed_pieces_hold_every_id_once(docs, path, ids):
     pieces = pack_documents(docs, path, length=256).toPandas().sort_values(["doc_id", "start"])
     for doc_id, own in pieces.groupby("doc_id"):
