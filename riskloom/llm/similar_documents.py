@@ -36,8 +36,8 @@ DEPTH = 3
 SPLIT_TOKENS = 2.5
 SKETCH_BITS = 16
 SKETCH_SEEDS = np.random.default_rng(2026).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64)
-DRAWS_AT_ONCE = 1 << 20
-# Two blocks of this many sets are compared at once, which takes some 200 MB.
+DRAWS_AT_ONCE = 1 << 17
+# Two blocks of this many sets are compared at once, which takes some 110 MB.
 BLOCK = 2_048
 TOKENS_AT_ONCE = 1_024
 ROWS_AT_ONCE = 256
@@ -179,8 +179,17 @@ def with_sizes(members: DataFrame) -> DataFrame:
     return members.join(distinct.select("b.key", "n", "b.crowded"), "key").select("key", "set_id", "sketch", "n", "crowded")
 
 
+def row_steps(size: int) -> list[slice]:
+    """Slices of ``ROWS_AT_ONCE`` rows that cover ``size`` rows."""
+    return [slice(low, low + ROWS_AT_ONCE) for low in range(0, size, ROWS_AT_ONCE)]
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections, by products of bounded slices of the incidence matrix."""
+    """Sizes of all pairwise intersections, by products of bounded slices of the incidence matrix.
+
+    Only sums on and above the diagonal are computed, some rows at a time, so
+    that no second matrix of all pairs is held; the rest mirrors them.
+    """
     tokens = np.concatenate(sets)
     if not len(tokens):
         return np.zeros((len(sets), len(sets)), np.float32)
@@ -195,7 +204,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         start, end = np.searchsorted(number, [low, low + TOKENS_AT_ONCE])
         incidence = np.zeros((len(sets), int(number[end - 1]) - low + 1), np.float32)
         incidence[owner[start:end], number[start:end] - low] = 1
-        out += incidence @ incidence.T
+        for rows in row_steps(len(sets)):
+            out[rows, rows.start :] += incidence[rows] @ incidence[rows.start :].T
+    for rows in row_steps(len(sets)):
+        out[rows.stop :, rows] = out[rows, rows.stop :].T
     return out
 
 
@@ -206,7 +218,7 @@ def compare_bucket(frame: pd.DataFrame, key: int, similarity: float) -> tuple[np
     common = overlaps(sets)
     parts = frame["part"].to_numpy()
     linked = np.empty(common.shape, bool)
-    steps = [slice(low, low + ROWS_AT_ONCE) for low in range(0, len(sets), ROWS_AT_ONCE)]
+    steps = row_steps(len(sets))
     for rows in steps:
         linked[rows] = common[rows] >= similarity * (sizes[rows, None] + sizes - common[rows]) - 1e-3
         if frame["across"].iloc[0]:
@@ -224,8 +236,10 @@ def compare_bucket(frame: pd.DataFrame, key: int, similarity: float) -> tuple[np
             break
         labels = least
     earlier = [np.array(own, np.int64)[np.array(own) < key] for own in frame["keys"]]
-    linked &= overlaps(earlier) == 0
-    return linked @ frame["copies"].to_numpy(), np.sort(ids)[labels]
+    met = overlaps(earlier)
+    copies = frame["copies"].to_numpy()
+    links = [(linked[rows] & (met[rows] == 0)) @ copies for rows in steps]
+    return np.concatenate(links), np.sort(ids)[labels]
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:

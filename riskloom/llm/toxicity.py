@@ -38,6 +38,7 @@ PRIOR_WEIGHT = 0.3
 # Blocks that are opened first, and what the words left out of the bounds may add to a cosine.
 FIRST_BLOCKS = 16
 SLACK = 0.02
+ROWS_AT_ONCE = 500
 ROUNDING = 1e-6
 # Examples of each kind that a word is assumed to have had beforehand, at the average share.
 SMOOTHING = 4.0
@@ -278,8 +279,11 @@ def without_toxic(docs: DataFrame, words: np.ndarray, index: ExampleIndex, limit
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, examples = shared.value
         for batch in batches:
-            clean = [examples.vote(*known_counts(text.as_py(), known))[0] < limit for text in batch.column(place)]
-            yield batch.filter(pa.array(clean, pa.bool_()))
+            # Whole rows go back, so they go back in small parts.
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                clean = [examples.vote(*known_counts(text.as_py(), known))[0] < limit for text in part.column(place)]
+                yield part.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

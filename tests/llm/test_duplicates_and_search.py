@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from math import floor
 
 import numpy as np
@@ -80,6 +81,19 @@ def test_large_groups_of_distinct_near_copies_stay_whole(spark, monkeypatch, blo
     assert [found[i].class_id for i in range(1040, 1660)] == [*range(1040, 1640), *range(1620, 1640)]
 
 
+def test_comparing_a_large_block_holds_one_matrix_of_pairs():
+    """Sizes of intersections are exact, and take little more memory than their own matrix."""
+    draw = np.random.default_rng(3)
+    held = draw.random((2_000, 60)) < 0.5
+    sets = [np.flatnonzero(row).astype("<u4") for row in held]
+    tracemalloc.start()
+    found = similar_documents_module.overlaps(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == held.astype(int) @ held.T.astype(int)).all()
+    assert peak < 1.5 * found.nbytes
+
+
 def test_repeated_rows_keep_one_whole_text(spark):
     # Made-up words; three rows share the id 1, two of them their text as well.
     draw = random.Random(12)

@@ -115,6 +115,14 @@ def test_toxicity_of_odd_rows(spark, labelled):
     assert score_toxicity(odd.limit(0), *index_examples(docs.limit(0), labels)).count() == 0
 
 
+def test_toxic_rows_are_dropped_from_every_part_of_a_batch(spark, labelled):
+    docs = labelled.crossJoin(spark.range(3).withColumnRenamed("id", "copy")).coalesce(1)
+    known, index = index_examples(labelled, labelled.drop("text"))
+    clean = score_toxicity(labelled, known, index).where("score < 0.5").select("doc_id").collect()
+    kept = without_toxic(docs, known, index).select("doc_id", "copy").collect()
+    assert sorted(map(tuple, kept)) == sorted((row.doc_id, copy) for row in clean for copy in range(3))
+
+
 def test_targets_stop_at_the_cap():
     assert capped_shares([10, 100, 100], [3, 1, 2], 300, 2) == pytest.approx([20, 280 / 3, 560 / 3])
     # The first group has to leave the first source to the second group, which serves no other.
